@@ -8,10 +8,16 @@ types bronze the same way and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.operators import audits, cohorts, dimensions, facts, features, reports, sessions
 from clickmart.operators.refine import dedup_events, quarantine, to_silver, with_category_levels
+from clickmart.plans import incremental, jobs
+from clickmart.session import scratch_path
+from clickmart.sources import landing
 from clickmart.sources.tables import read_bronze, read_table, table_path
 
 
@@ -278,3 +284,80 @@ def duplicate_load_report(spark, tables_dir):
 
 def product_category_conflicts(spark, tables_dir):
     return audits.product_category_conflicts(silver(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Landing area, jobs that write, and incremental loads.
+
+# Load stamp of the batch landing load, fixed so that reruns are repeatable.
+LANDING_LOAD_TIME = dt.datetime(2020, 1, 15, tzinfo=dt.timezone.utc)
+# Files that arrived after this time count as new for the incremental landing load.
+LANDING_SINCE = dt.datetime(2019, 12, 2, 0, 1, 30, tzinfo=dt.timezone.utc)
+# Bronze loads after this time count as new for the incremental silver and gold jobs.
+SILVER_SINCE = dt.datetime(2019, 12, 1, tzinfo=dt.timezone.utc)
+
+
+def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_files")
+
+
+def landing_to_bronze(spark, tables_dir):
+    return landing.landing_to_bronze(landing_files(spark, tables_dir), LANDING_LOAD_TIME)
+
+
+def landing_member_audit(spark, tables_dir):
+    return landing.landing_member_audit(landing_files(spark, tables_dir))
+
+
+def landing_incremental_load(spark, tables_dir):
+    return incremental.landing_incremental_rows(
+        landing_files(spark, tables_dir), LANDING_SINCE, LANDING_LOAD_TIME
+    )
+
+
+def gold_reconciliation(spark, tables_dir):
+    raw = bronze(spark, tables_dir)
+    events = to_silver(raw)
+    return audits.gold_reconciliation(
+        raw,
+        events,
+        dimensions.dim_users(events),
+        facts.daily_kpi(events),
+        facts.fact_product_daily(events),
+        facts.fact_user_metrics(events),
+        facts.fact_hourly_traffic(events),
+    )
+
+
+def silver_to_gold(spark, tables_dir):
+    """Rebuild gold into a fresh folder under the session's checkpoint folder."""
+    out = scratch_path(spark, "gold")
+    paths = jobs.build_gold(spark, silver(spark, tables_dir), out, bronze=bronze(spark, tables_dir))
+    return jobs.table_summary(spark, paths)
+
+
+def full_refresh(spark, tables_dir):
+    """Landing area to training sets, into a fresh folder under the checkpoint folder."""
+    out = scratch_path(spark, "warehouse")
+    paths = jobs.full_refresh(spark, landing_files(spark, tables_dir), out, LANDING_LOAD_TIME)
+    return jobs.table_summary(spark, paths)
+
+
+def incremental_silver_load(spark, tables_dir):
+    return incremental.incremental_silver(silver(spark, tables_dir), SILVER_SINCE)
+
+
+def daily_kpi_merge(spark, tables_dir):
+    return incremental.daily_kpi_changes(silver(spark, tables_dir), SILVER_SINCE)
+
+
+def dim_users_upsert(spark, tables_dir):
+    return incremental.dim_users_changes(silver(spark, tables_dir), SILVER_SINCE)
+
+
+def user_metrics_upsert(spark, tables_dir):
+    """The user fact as stored before the new loads, upserted with them."""
+    events = silver(spark, tables_dir)
+    since = F.lit(SILVER_SINCE).cast("timestamp")
+    stored = facts.fact_user_metrics(events.where(F.col("ingestion_date") <= since))
+    return incremental.user_metrics_upsert(stored, events, SILVER_SINCE)

@@ -11,8 +11,7 @@ from tests.compare import assert_same
 # Queries whose row order is part of the result.
 ORDERED = {"dim_users", "daily_revenue_trend", "top_categories_by_views", "top_products_by_views",
            "top_brands_by_revenue", "top_spenders"}
-# Queries that build gold tables first; checked once, on the small scale.
-NAMES = [n for n in available() if n != "gold_reconciliation"]
+NAMES = available()
 
 
 @pytest.mark.parametrize("name", NAMES)
