@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators import audits, cohorts, dimensions, facts, features, reports, sessions
+from clickmart.operators import audits, cohorts, dimensions, facts, features, models, reports, sessions
 from clickmart.operators.refine import dedup_events, quarantine, to_silver, with_category_levels
 from clickmart.plans import incremental, jobs
 from clickmart.session import scratch_path
@@ -361,3 +361,19 @@ def user_metrics_upsert(spark, tables_dir):
     since = F.lit(SILVER_SINCE).cast("timestamp")
     stored = facts.fact_user_metrics(events.where(F.col("ingestion_date") <= since))
     return incremental.user_metrics_upsert(stored, events, SILVER_SINCE)
+
+
+# ---------------------------------------------------------------------------
+# Models.
+
+
+def churn_model_scores(spark, tables_dir):
+    return models.model_scores(churn_training_set(spark, tables_dir), "churn_probability")
+
+
+def propensity_model_scores(spark, tables_dir):
+    return models.model_scores(propensity_training_set(spark, tables_dir), "purchase_probability")
+
+
+def next_month_churn_scores(spark, tables_dir):
+    return models.next_month_churn_scores(silver(spark, tables_dir))

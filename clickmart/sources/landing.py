@@ -164,8 +164,10 @@ def _parse_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _spread(files: DataFrame) -> DataFrame:
     # Rebalance by path so that files, not input splits, decide the tasks;
-    # adaptive execution sizes the partitions.
-    return files.select("path", "content").hint("rebalance", "path")
+    # adaptive execution sizes the partitions.  A stream's micro-batches are
+    # already bounded by the number of files per trigger.
+    picked = files.select("path", "content")
+    return picked if files.isStreaming else picked.hint("rebalance", "path")
 
 
 def landing_rows(files: DataFrame) -> DataFrame:
