@@ -27,13 +27,11 @@ PRICE_CENT_LIMIT = 10**10
 def parse_event_time(text: Column) -> Column:
     """Text time read as UTC; invalid calendar times (month 13, Feb 30) give NULL.
 
-    The literal 'Z' offset makes the result independent of the session zone.
+    The strict pattern guards the format; the appended 'Z' makes the cast
+    read the text as UTC whatever the session time zone is.
     """
     stamp = F.concat(F.substring(text, 1, 19), F.lit("Z"))
-    return F.when(
-        text.rlike(EVENT_TIME_TEXT),
-        F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ssX")),
-    )
+    return F.when(text.rlike(EVENT_TIME_TEXT), stamp.try_cast("timestamp"))
 
 
 def parse_long(text: Column) -> Column:
@@ -48,22 +46,22 @@ def parse_long(text: Column) -> Column:
 def parse_price(text: Column) -> Column:
     """Plain decimal text rounded half away from zero to two places.
 
-    Rounding is done on the digits themselves, so no binary float is involved
-    and '131072.01' stays 131072.01.  NULL when the rounded absolute value
-    reaches 10^8 or the text is not a plain decimal.
+    Rounding works on the digits, so no binary float is involved and
+    '131072.01' stays 131072.01.  NULL when the rounded absolute value
+    reaches 10^8 or the text is not a plain decimal.  One pattern test
+    validates the text; the parts are then cut with plain string functions,
+    and ``try_`` arithmetic keeps any overflow NULL.
     """
-    sign = F.regexp_extract(text, DECIMAL_TEXT, 1)
-    whole = F.regexp_replace(F.regexp_extract(text, DECIMAL_TEXT, 2), r"^0+(?=\d)", "")
-    fraction = F.regexp_extract(text, DECIMAL_TEXT, 3)
-    truncated_cents = F.concat(whole, F.rpad(fraction, 2, "0")).try_cast("bigint")
-    round_up = F.substring(fraction, 3, 1) >= F.lit("5")
-    cents = truncated_cents + F.when(round_up, F.lit(1)).otherwise(F.lit(0))
-    signed = F.when(sign == "-", -cents).otherwise(cents)
-    # try_cast keeps every step NULL-on-overflow even if Spark evaluates a
-    # branch eagerly; the range test below decides the result.
+    negative = text.startswith("-")
+    body = F.when(negative, F.substring(text, 2, 1 << 30)).otherwise(text)
+    whole = F.substring_index(body, ".", 1).try_cast("bigint")
+    fraction = F.when(body.contains("."), F.substring_index(body, ".", -1)).otherwise(F.lit(""))
+    first_two = F.rpad(fraction, 2, "0").try_cast("bigint")
+    round_up = F.when(F.substring(fraction, 3, 1) >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
+    cents = F.try_add(F.try_multiply(whole, F.lit(100)), first_two + round_up)
+    signed = F.when(negative, -cents).otherwise(cents)
     value = (signed.try_cast("decimal(18,0)") * F.lit(Decimal("0.01"))).try_cast("decimal(10,2)")
-    fits = (F.length(whole) <= 10) & (cents < F.lit(PRICE_CENT_LIMIT))
-    return F.when(text.rlike(DECIMAL_TEXT) & fits, value)
+    return F.when(text.rlike(DECIMAL_TEXT) & (cents < F.lit(PRICE_CENT_LIMIT)), value)
 
 
 def utc_date(ts: Column) -> Column:
