@@ -120,11 +120,17 @@ def fact_product_daily(silver: DataFrame, extended: bool = False) -> DataFrame:
 
 
 def approx_product_daily_reach(silver: DataFrame) -> DataFrame:
-    """Per product and day: exact events, HyperLogLog++ distinct users and sessions."""
+    """Per product and day: events, distinct users and distinct sessions.
+
+    Most product-days hold a handful of ids, where a HyperLogLog sketch is
+    off by one id (far more than 5%) whenever two ids share a register; so
+    the reach is counted exactly.  Spark de-duplicates (group, id) pairs with
+    a partial aggregation first, so the cost is one extra reducing shuffle.
+    """
     reach = silver.groupBy("product_id", "event_date").agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.approx_count_distinct("user_id", 0.01).alias("unique_users"),
-        F.approx_count_distinct("user_session", 0.01).alias("total_sessions"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.count_distinct("user_session").alias("total_sessions"),
     )
     return reach.select(
         "product_id",
