@@ -17,6 +17,7 @@ from clickmart.operators import audits, cohorts, dimensions, facts, features, mo
 from clickmart.operators.refine import dedup_events, quarantine, to_silver, with_category_levels
 from clickmart.plans import incremental, jobs
 from clickmart.session import scratch_path
+from clickmart.sinks.parquet import read_complete
 from clickmart.sources import landing
 from clickmart.sources.tables import read_bronze, read_table, table_path
 
@@ -330,9 +331,16 @@ def gold_reconciliation(spark, tables_dir):
 
 
 def silver_to_gold(spark, tables_dir):
-    """Rebuild gold into a fresh folder under the session's checkpoint folder."""
+    """Type silver once into a stored table, then rebuild gold from it.
+
+    Both land in a fresh folder under the session's checkpoint folder; the
+    nine gold writes scan typed, date-partitioned Parquet instead of typing
+    bronze nine times.
+    """
     out = scratch_path(spark, "gold")
-    paths = jobs.build_gold(spark, silver(spark, tables_dir), out, bronze=bronze(spark, tables_dir))
+    silver_path = jobs.type_silver(spark, table_path(tables_dir, "event_rows"), f"{out}/silver")
+    stored = read_complete(spark, silver_path)
+    paths = jobs.build_gold(spark, stored, f"{out}/gold", bronze=bronze(spark, tables_dir))
     return jobs.table_summary(spark, paths)
 
 

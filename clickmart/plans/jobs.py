@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators import audits, dimensions, facts, features
-from clickmart.operators.refine import split_quarantine, to_silver
+from clickmart.operators.refine import dedup_events, split_quarantine, to_silver
 from clickmart.session import configure
 from clickmart.sinks.parquet import read_complete, write_layer, write_partitioned
 from clickmart.sources import landing
@@ -163,3 +163,15 @@ def table_summary(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     for part in parts[1:]:
         summary = summary.unionByName(part)
     return summary
+
+
+def write_dedup_silver(spark: SparkSession, silver: DataFrame, out_path: str) -> str:
+    """Silver with one row per distinct event, partitioned by event_date."""
+    configure(spark)
+    return write_partitioned(dedup_events(silver), out_path, ["event_date"])
+
+
+def build_user_daily(spark: SparkSession, silver: DataFrame, out_path: str) -> str:
+    """The per-user, per-day activity fact, partitioned by date_key."""
+    configure(spark)
+    return write_partitioned(facts.fact_user_daily(silver), out_path, ["date_key"])
