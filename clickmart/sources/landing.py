@@ -13,6 +13,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -24,6 +25,15 @@ from pyspark.sql import types as T
 
 from clickmart.schema import RAW_COLUMNS
 
+try:
+    from pyspark import cloudpickle
+except ImportError:
+    import cloudpickle
+
+# The parser runs in executor Python workers, which need not have this
+# package installed: ship the module's functions by value with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Parse in blocks of this many bytes, so a huge member never sits in memory whole.
 CSV_BLOCK_BYTES = 8 << 20
 
