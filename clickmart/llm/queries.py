@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import bpe, language, licenses, quality, token_files, toxicity
+from clickmart.llm import bpe, language, licenses, quality, repeats, token_files, toxicity
 from clickmart.llm.texts import remainder
 from clickmart.session import scratch_path
 from clickmart.sources.tables import read_table
@@ -48,6 +48,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that stand earlier."""
+    marked = repeats.mark_repeats(documents(spark, tables_dir).select("doc_id", "text"))
+    return marked.select("doc_id", repeats.removal_digest("text", "repeats").alias("left")).select("doc_id", "left.*")
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
     return licenses.scan_licenses(documents(spark, tables_dir))

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.session import scratch_path
+
 # Texts are handed to a function in groups of about so many characters, so a
 # batch of very long documents does not multiply a worker's memory.
 GROUP_CHARS = 4_000_000
@@ -42,3 +44,10 @@ def map_texts(
 def remainder(key: Column, divisor: int) -> Column:
     """crc32 of the key as text, modulo ``divisor``: a stable split into parts (null keys: part 0)."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % divisor, F.lit(0))
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared checkpoint folder and read back, so that later steps never compute it anew."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
