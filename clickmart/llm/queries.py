@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import bpe, language, licenses, quality, repeats, token_files, toxicity
+from clickmart.llm import bpe, language, licenses, mixing, neighbours, quality, repeats, simhash, token_files, toxicity
 from clickmart.llm.texts import remainder
 from clickmart.session import scratch_path
 from clickmart.sources.tables import read_table
 
+#: Shares of all tokens that a mixture aims at.
+DOMAIN_WEIGHTS = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
@@ -41,6 +44,25 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder)
 
 
+def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts of the ``labels`` table with their domain: toxic, poor or good."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain")).where("domain is not null")
+    return documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+
+
+def domain_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens, its share of each domain, and the rate at which to use it to reach ``DOMAIN_WEIGHTS``."""
+    rated = mixing.document_rates(documents(spark, tables_dir).select("doc_id", "text"), labelled_domains(spark, tables_dir), DOMAIN_WEIGHTS)
+    shares = [F.col("mixing.shares")[k].alias(f"p_{name}") for k, name in enumerate(DOMAIN_WEIGHTS)]
+    return rated.select("doc_id", F.col("mixing.tokens").alias("tokens"), *shares, F.col("mixing.rate").alias("rate"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and group of near-duplicates of every document."""
+    return simhash.near_duplicates(documents(spark, tables_dir))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a fifth of the ids is never learned from."""
     docs, held_out = documents(spark, tables_dir), remainder(F.col("doc_id"), 5) == 0
@@ -59,6 +81,12 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.scan_licenses(documents(spark, tables_dir))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, searched among all."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def bpe_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     return bpe.round_trips(documents(spark, tables_dir), read_vocabulary())

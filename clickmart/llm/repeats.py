@@ -23,6 +23,7 @@ first.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -255,7 +256,7 @@ def merge_shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def mark_repeats(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` with ``repeats``: an array of (start, length) of repeated bytes, null if none.
 
-    Spans may overlap and stand in any order.  ``size`` must be at least 24.
+    An older column of that name is replaced.  Spans may overlap and stand in any order.  ``size`` must be at least 24.
     Intermediate tables are written to the shared checkpoint folder.
     """
     if size < PART:
@@ -282,9 +283,24 @@ def mark_repeats(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_
     across = strings.where("string is not null").repartition("string").sortWithinPartitions("string", *KEY).mapInPandas(merge_shards, "id long, tie long, start long, length long")
     spans = found.where("whole").select(*KEY, F.col("length").cast("long")).unionByName(strings.where("string is null").select(*KEY, "length")).unionByName(across)
     repeats = spans.groupBy("id", "tie").agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
-    keys = [c.alias(f"_{n}") for n, c in named.items()]
-    matched = docs.select("*", *keys).join(repeats.withColumnsRenamed({"id": "_id", "tie": "_tie"}), ["_id", "_tie"], "left")
-    return matched.select(*(F.col(c) for c in docs.columns), "repeats")
+    own = {n: f"_{n}_{uuid.uuid4().hex}" for n in named}
+    others = [c for c in docs.columns if c != "repeats"]
+    matched = docs.select(*others, *(c.alias(own[n]) for n, c in named.items())).join(repeats.withColumnsRenamed(own), list(own.values()), "left")
+    return matched.select(*others, "repeats")
+
+
+def remove_repeats(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """``docs`` with repeated passages taken out of the texts, in the same columns; ``length_col``, if there, is counted anew.
+
+    Rows whose text was nothing but repeats and blanks go, and so does an older column ``repeats``.
+    """
+    left = without_repeats(F.col(text_col), F.col("repeats"))
+    cut = mark_repeats(docs, size, id_col, text_col).withColumn(text_col, F.when(F.col("repeats").isNull(), F.col(text_col)).otherwise(left))
+    cut = cut.where(F.col("repeats").isNull() | F.col(text_col).rlike(r"\S"))
+    if length_col in docs.columns:
+        kind = docs.schema[length_col].dataType
+        cut = cut.withColumn(length_col, F.when(F.col("repeats").isNull(), F.col(length_col)).otherwise(F.length(text_col)).cast(kind))
+    return cut.drop("repeats")
 
 
 def kept_parts(data: bytes, repeats) -> tuple[list[bytes], int]:
