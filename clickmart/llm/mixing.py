@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickmart.llm.texts import stored
 
 SAMPLE = 4_000  # labelled texts that the classifier is fitted on, about
-FEATURES = 1 << 14
+FEATURES = 1 << 12
 STEPS = 200
 CLOSE = 1e-3  # share of all tokens by which a domain may miss its target
 
@@ -40,7 +40,7 @@ def learn_domains(labelled: DataFrame, domains: list[str], text_col: str = "text
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\x20\x09-\x0D]+"),
         HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES, binary=True),
         Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(labelCol="domain", family="multinomial", regParam=1e-3, maxIter=30),
+        LogisticRegression(labelCol="domain", family="multinomial", regParam=1e-3, maxIter=20),
     ]
     return Pipeline(stages=steps).fit(picked)
 
