@@ -105,7 +105,7 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` and ``text_hash`` of every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links, null where all of
     them are null.  Rows with one id each keep their own fingerprint.  Null texts
@@ -115,26 +115,27 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, id_col: str = "doc_id"
     def make():
         def digest(ids, texts):
             values = np.array([fingerprint(t, words_each) for t in texts], np.uint64).view(np.int64)
-            return pd.DataFrame({"doc_id": ids.to_numpy(), "print": values})
+            same = [42 if t is None else xxhash.xxh64_intdigest(t.encode(), 42) for t in texts]  # what xxhash64() gives
+            return pd.DataFrame({"doc_id": ids.to_numpy(), "print": values, "text_hash": np.array(same, np.uint64).view(np.int64)})
 
         return digest
 
-    marked = stored(map_texts(docs, make, "doc_id long, print long", id_col, text_col), "fingerprints")
+    marked = stored(map_texts(docs, make, "doc_id long, print long, text_hash long", id_col, text_col), "fingerprints")
     first = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprint-ids")
     roots = connected_components(link_fingerprints(first.select("print")))
     rooted = first.join(roots.withColumnRenamed("node", "print"), "print", "left").select("print", "first", F.coalesce("root", "print").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = stored(rooted.join(smallest, "root").select("print", "component_id"), "fingerprint-components")
-    return marked.join(labels, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked.join(labels, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def one_of_each(docs: DataFrame, words_each: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the row of the smallest id of each group of near-duplicates.
 
-    Of rows with one id and one text, one stays.  Rows with null ids stay, but
-    for repeated texts among them.
+    Of rows with one id and one text, one stays; different texts of that smallest
+    id stay together.  Rows with null ids stay, but for repeated texts among them.
     """
     found = near_duplicates(docs, words_each, id_col, text_col)
-    others = found.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
     same = f"_text_{uuid.uuid4().hex}"
-    return docs.join(others, id_col, "left_anti").withColumn(same, F.xxhash64(text_col)).dropDuplicates([id_col, same]).select(docs.columns)
+    others = found.where("doc_id != component_id").select(F.col("doc_id").alias(id_col), F.col("text_hash").alias(same)).distinct()
+    return docs.withColumn(same, F.xxhash64(text_col)).join(others, [id_col, same], "left_anti").dropDuplicates([id_col, same]).select(docs.columns)
