@@ -12,12 +12,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 'YYYY-MM-DD HH:MM:SS', optionally followed by ' UTC'.
-EVENT_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}( UTC)?$"
+# 'YYYY-MM-DD HH:MM:SS', optionally followed by ' UTC'.  \z ends the text; $ would allow a line end behind it.
+EVENT_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}( UTC)?\z"
 # An optional '-' and digits.
-INTEGER_TEXT = r"^-?\d+$"
+INTEGER_TEXT = r"^-?\d+\z"
 # An optional '-', digits, and optionally '.' followed by digits.
-DECIMAL_TEXT = r"^(-?)(\d+)(?:\.(\d+))?$"
+DECIMAL_TEXT = r"^(-?)(\d+)(?:\.(\d+))?\z"
 
 # Prices are decimal(10,2): the rounded absolute value must stay below 10^8,
 # that is below 10^10 cents.

@@ -83,20 +83,24 @@ def repeat_purchase_rate(silver: DataFrame) -> DataFrame:
 def user_first_purchase(silver: DataFrame) -> DataFrame:
     """Per buying user: first seen, first purchase, days to convert, events before it.
 
-    The per-user first purchase joins back to the events by user id; adaptive
-    execution splits a hot user's partition, and the count aggregates partially.
+    Events are first counted per user and day.  Only those of the day of the
+    first purchase are looked at one by one, so a user with very many events
+    never has all of them in one task.
     """
     timed = silver.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    firsts = timed.groupBy("user_id").agg(
-        F.min("event_date").alias("first_seen_date"),
-        F.min(F.when(is_type(PURCHASE), F.col("event_time"))).alias("first_purchase_time"),
+    days = timed.groupBy("user_id", "event_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min(F.when(is_type(PURCHASE), F.col("event_time"))).alias("bought"),
+    )
+    firsts = days.groupBy("user_id").agg(
+        F.min("event_date").alias("first_seen_date"), F.min("bought").alias("first_purchase_time")
     ).where(F.col("first_purchase_time").isNotNull())
-    before = (
-        timed.select("user_id", "event_time")
-        .join(firsts.select("user_id", "first_purchase_time"), "user_id")
-        .groupBy("user_id")
-        .agg(F.count_if(F.col("event_time") < F.col("first_purchase_time")).alias("events_before"))
+    buying_day = firsts.select("user_id", "first_purchase_time", utc_date(F.col("first_purchase_time")).alias("event_date"))
+    earlier_days = days.join(buying_day.withColumnRenamed("event_date", "buying_date"), "user_id").where("event_date < buying_date").select("user_id", "events")
+    same_day = timed.select("user_id", "event_date", "event_time").join(buying_day, ["user_id", "event_date"]).groupBy("user_id").agg(
+        F.count_if(F.col("event_time") < F.col("first_purchase_time")).alias("events")
     )
+    before = earlier_days.unionByName(same_day).groupBy("user_id").agg(F.sum("events").alias("events_before"))
     first_date = utc_date(F.col("first_purchase_time"))
     return firsts.join(before, "user_id").select(
         "user_id",

@@ -91,9 +91,15 @@ def latest_non_null(value: str, order: str = "event_time") -> Column:
 
 
 def product_attributes(silver: DataFrame) -> DataFrame:
-    """Per non-NULL product: latest known category code and brand, chosen independently."""
+    """Per non-NULL product: latest known category code and brand, chosen independently.
+
+    Events are first reduced to the latest time of each combination, by hashing;
+    picking texts by time needs a sort, which then sees only those few rows.
+    """
     return (
         silver.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "category_code", "brand")
+        .agg(F.max("event_time").alias("event_time"))
         .groupBy("product_id")
         .agg(
             latest_non_null("category_code").alias("category_code"),

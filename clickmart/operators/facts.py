@@ -43,8 +43,8 @@ def _kpi_measures(distinct=F.count_distinct):
 
 
 def _approx_distinct(column: str):
-    # A 1% relative standard deviation keeps every day well inside 5%.
-    return F.approx_count_distinct(column, 0.01)
+    # Sketches of 2^14 registers are off by under 1% and count small groups exactly.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, 14))
 
 
 def daily_kpi_by(silver: DataFrame, extended: bool = False, approximate: bool = False) -> DataFrame:
@@ -122,15 +122,13 @@ def fact_product_daily(silver: DataFrame, extended: bool = False) -> DataFrame:
 def approx_product_daily_reach(silver: DataFrame) -> DataFrame:
     """Per product and day: events, distinct users and distinct sessions.
 
-    Most product-days hold a handful of ids, where a HyperLogLog sketch is
-    off by one id (far more than 5%) whenever two ids share a register; so
-    the reach is counted exactly.  Spark de-duplicates (group, id) pairs with
-    a partial aggregation first, so the cost is one extra reducing shuffle.
+    The distinct counts come from sketches, so each group is one row per task
+    before the shuffle, however many ids it holds.
     """
     reach = silver.groupBy("product_id", "event_date").agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("user_session").alias("total_sessions"),
+        _approx_distinct("user_id").alias("unique_users"),
+        _approx_distinct("user_session").alias("total_sessions"),
     )
     return reach.select(
         "product_id",

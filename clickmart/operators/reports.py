@@ -27,7 +27,7 @@ from clickmart.functions.measures import (
     revenue,
     views,
 )
-from clickmart.operators.dimensions import calendar, date_bounds, latest_non_null, product_attributes
+from clickmart.operators.dimensions import calendar, date_bounds, product_attributes
 from clickmart.schema import PURCHASE, VIEW
 
 
@@ -37,7 +37,8 @@ from clickmart.schema import PURCHASE, VIEW
 
 def daily_revenue_trend(fact_product_daily: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue per calendar day from the product-day fact, in date order."""
-    joined = fact_product_daily.join(dim_date.select("date_key", "event_date"), "date_key")
+    # The calendar has one row for each day, some hundred a year.
+    joined = fact_product_daily.join(F.broadcast(dim_date.select("date_key", "event_date")), "date_key")
     trend = joined.groupBy("event_date").agg(
         F.sum("total_revenue").cast("decimal(32,2)").alias("revenue")
     )
@@ -62,14 +63,9 @@ def top_categories_by_views(
 def per_product(silver: DataFrame, measures: list[Column], by: tuple[str, ...] = ()) -> DataFrame:
     """Measures per non-NULL product (and ``by`` keys) with its latest category.
 
-    Without ``by`` this is one aggregation; with it, per-product attributes
-    are joined to the finer aggregate on product_id.
+    Both sides of the join are aggregates, so a hot product is a few rows.
     """
     products = silver.where(F.col("product_id").isNotNull())
-    if not by:
-        return products.groupBy("product_id").agg(
-            *measures, latest_non_null("category_code").alias("category_code")
-        )
     finer = products.groupBy("product_id", *by).agg(*measures)
     attributes = product_attributes(silver).select("product_id", "category_code")
     return finer.join(attributes, "product_id")
@@ -190,13 +186,12 @@ def product_performance(silver: DataFrame) -> DataFrame:
         silver.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
-            latest_non_null("category_code").alias("category_code"),
-            latest_non_null("brand").alias("brand"),
             F.count(F.lit(1)).alias("total_events"),
             *funnel_counts(),
             revenue().alias("revenue"),
             buyers.alias("unique_buyers"),
         )
+        .join(product_attributes(silver), "product_id")
     )
     return products.select(
         "product_id",

@@ -9,12 +9,14 @@ counts stay exact across loads, and writes them with a replace-by-key merge.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.measures import revenue
 from clickmart.operators import facts
+from clickmart.schema import RAW_COLUMNS
 from clickmart.session import configure
 from clickmart.sinks import fs
 from clickmart.sinks.merge import merge_by_key
@@ -64,25 +66,53 @@ def load_landing_incremental(
 ) -> DataFrame:
     """Append the new files' rows to bronze and record their paths.
 
-    Bronze appends go to a partition named after ``since`` and replace only
-    that partition, and files already in the manifest are skipped, so a
-    rerun with the same ``since`` adds no rows, even after a stop between
-    the two writes.  Returns the manifest rows of this load.
+    Each load first stores its plan, the paths it takes, under an id of its own;
+    then it writes its bronze partition, then its manifest rows.  A load that was
+    stopped is finished first, from its plan, so no row is lost or repeated,
+    whatever files have come since.  Files with a refused source load nothing:
+    the manifest lists them as ``refused``, and later loads try them again.
+    Returns the manifest rows of all loads done in this run.
     """
     configure(spark)
+    plans = f"{manifest_path.rstrip('/')}-plans"
+    listed = lambda path: spark.read.parquet(path) if fs.child_dirs(spark, path) else None
+    manifest, planned = listed(manifest_path), listed(plans)
+    stopped = []
+    if planned is not None:
+        left = planned.select("load_id").distinct()
+        left = left if manifest is None else left.join(manifest, "load_id", "left_anti")
+        stopped = sorted(str(r.load_id) for r in left.collect())  # loads that were stopped: none or one
+    done = []
+    for load_id in stopped:
+        _finish_load(spark, files, plans, bronze_path, manifest_path, load_id)
+        done.append(load_id)
+
     fresh = new_landing_files(files, since)
-    if fs.exists(spark, f"{manifest_path.rstrip('/')}/_SUCCESS") or fs.child_dirs(spark, manifest_path):
-        loaded = spark.read.parquet(manifest_path).select("path")
-        fresh = fresh.join(loaded, "path", "left_anti")
-    load_id = since.strftime("%Y%m%dT%H%M%S")
-    rows = landing.landing_to_bronze(fresh, ingested_at).withColumn("load_id", F.lit(load_id))
+    if (manifest := listed(manifest_path)) is not None:
+        fresh = fresh.join(manifest.where("status = 'loaded'").select("path"), "path", "left_anti")
+    load_id = f"load-{uuid.uuid4().hex}"
+    plan = fresh.select("path", "modification_time", F.lit(ingested_at).cast("timestamp").alias("loaded_at"), F.lit(load_id).alias("load_id"))
+    replace_partitions(plan, plans, ["load_id"])
+    if load_id in {name.removeprefix("load_id=") for name in fs.child_dirs(spark, plans)}:
+        _finish_load(spark, files, plans, bronze_path, manifest_path, load_id)
+        done.append(load_id)
+    if (manifest := listed(manifest_path)) is None:
+        return plan.withColumn("status", F.lit("loaded")).limit(0)
+    return manifest.where(F.col("load_id").isin(done))
+
+
+def _finish_load(spark: SparkSession, files: DataFrame, plans: str, bronze_path: str, manifest_path: str, load_id: str) -> None:
+    """Write the bronze partition and the manifest rows of a planned load; doing so again changes nothing."""
+    plan = spark.read.parquet(plans).where(F.col("load_id") == load_id)
+    ingested_at = F.lit(plan.first().loaded_at)
+    taken = files.join(plan.select("path"), "path", "left_semi")
+    refused = landing.landing_sources(taken).where("status = 'rejected'").select("path").distinct()
+    status = F.when(F.col("refused"), "refused").otherwise("loaded")
+    marked = plan.join(refused.withColumn("refused", F.lit(True)), "path", "left").withColumn("status", status).drop("refused")
+    rows = landing.landing_rows(taken.join(refused, "path", "left_anti"))
+    rows = rows.select(*RAW_COLUMNS, ingested_at.cast("timestamp").alias("ingestion_date"), F.lit(load_id).alias("load_id"))
     replace_partitions(rows, bronze_path, ["load_id"])
-    manifest = fresh.select(
-        "path", "modification_time", F.lit(ingested_at).cast("timestamp").alias("loaded_at"),
-        F.lit(load_id).alias("load_id"),
-    )
-    replace_partitions(manifest, manifest_path, ["load_id"])
-    return spark.read.parquet(manifest_path).where(F.col("load_id") == load_id)
+    replace_partitions(marked, manifest_path, ["load_id"])
 
 
 # ---------------------------------------------------------------------------

@@ -135,7 +135,7 @@ def _open_records(stream, header: list[str]):
 def _classify(header: list[str] | None) -> tuple[str, bool | None]:
     if header is None or not set(RAW_COLUMNS) <= set(header):
         return "rejected", None
-    return "loaded", list(header[: len(RAW_COLUMNS)]) != list(RAW_COLUMNS)
+    return "loaded", [name for name in header if name in RAW_COLUMNS] != list(RAW_COLUMNS)
 
 
 def _parse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from clickmart.operators import dimensions, facts
@@ -37,6 +39,44 @@ def test_landing_rerun_adds_no_rows(spark, sf0001, scratch_dir):
     assert spark.read.parquet(bronze).count() == first
 
 
+def landing_table(spark, *names):
+    """Made-up one-line drops; "bad" lacks the event columns."""
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
+    line = "2019-10-05 06:00:00 UTC,view,{},100,toys,acme,1.00,1,s1"
+    arrived = dt.datetime(2019, 10, 6, tzinfo=dt.timezone.utc)
+    rows = []
+    for name in names:
+        content = (f"{header}\n{line.format(name)}\n" if name != "bad" else "a,b\n1,2\n").encode()
+        rows.append((f"landing/{name}.csv", arrived, len(content), bytearray(content)))
+    return spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary")
+
+
+def test_new_files_keep_earlier_loads(spark, scratch_dir, monkeypatch):
+    since = dt.datetime(2019, 10, 1, tzinfo=dt.timezone.utc)
+    bronze, manifest = os.path.join(scratch_dir, "bronze"), os.path.join(scratch_dir, "manifest")
+    load = lambda *names: incremental.load_landing_incremental(spark, landing_table(spark, *names), bronze, manifest, since, since)
+    products = lambda: sorted(r.product_id for r in spark.read.parquet(bronze).collect())
+    load("1")
+    load("1", "2")
+    assert products() == ["1", "2"]
+    assert [r.status for r in load("1", "2", "bad").collect()] == ["refused"]
+
+    # A stop between the two writes; then another file arrives.
+    write = incremental.replace_partitions
+    def stopping(table, path, by):
+        if path == manifest:
+            raise RuntimeError("stopped")
+        return write(table, path, by)
+
+    monkeypatch.setattr(incremental, "replace_partitions", stopping)
+    with pytest.raises(RuntimeError):
+        load("1", "2", "3")
+    monkeypatch.setattr(incremental, "replace_partitions", write)
+    load("1", "2", "3", "4")
+    load("1", "2", "3", "4")
+    assert products() == ["1", "2", "3", "4"]
+
+
 def test_partition_reload_keeps_other_days(spark, sf0001, scratch_dir):
     events = silver(spark, sf0001)
     path = os.path.join(scratch_dir, "silver")

@@ -118,3 +118,9 @@ def test_edge_dimension_counts(spark, ansi):
     products = {r.product_id: r for r in dimensions.dim_product_enriched(silver).collect()}
     assert products[10].category_code == "gadgets.phone"
     assert products[20].category_level_4 == "gas"
+
+
+def test_line_end_behind_a_value_gives_null(spark):
+    row = spark.createDataFrame([("12\n", "1.50\n", "2019-10-05 06:00:00 UTC\n")], "a string, b string, c string")
+    typed = row.select(parse_long(F.col("a")), parse_price(F.col("b")), parse_event_time(F.col("c")))
+    assert tuple(typed.first()) == (None, None, None)
