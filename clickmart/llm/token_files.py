@@ -16,6 +16,7 @@ word; no table of 64-bit offsets is kept.
 from __future__ import annotations
 
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,6 +34,7 @@ HEADER = "<5Q"
 IDS_PER_FILE = 16_000_000
 END_ID = 1
 CACHED_CHUNKS = 400_000
+SIGNS = tuple(".,;:!?")
 FILES_SCHEMA = "part int, number int, file string, documents long, ids long"
 READ_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -101,6 +103,11 @@ def pack_file(documents: list[np.ndarray]) -> bytes:
     return b"".join((MAGIC, struct.pack(HEADER, bounds.count, len(ids), bounds.low_bits, len(bounds.high), width), bounds.low.tobytes(), bounds.high.tobytes(), ids.astype(f"<u{width}").tobytes()))
 
 
+def stays_letters(word: str) -> bool:
+    """Whether a word is letters alone, also once normalised and lower-cased, which may part marks from some letters."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 def make_encoder(vocabulary: str):
     """A function from text to its ids with END_ID behind, by the tokenizers library.
 
@@ -115,16 +122,24 @@ def make_encoder(vocabulary: str):
     known: dict[str, bytes] = {}
     last = np.uint32(END_ID).tobytes()
 
+    def learn(parts: list[str]) -> None:
+        for first in range(0, len(parts), 10_000):
+            some = parts[first : first + 10_000]
+            for part, made in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[part] = np.array(made.ids, "<u4").tobytes()
+
     def encode(text: str) -> np.ndarray:
         chunks = text.replace("\n", " ").split(" ")
-        missing = list({c for c in chunks if c not in known})
-        if len(known) + len(missing) > CACHED_CHUNKS:
+        missing = {c for c in chunks if c not in known}
+        if len(known) + 2 * len(missing) > CACHED_CHUNKS:
             known.clear()
-            missing = list(set(chunks))
-        for first in range(0, len(missing), 10_000):
-            part = missing[first : first + 10_000]
-            for chunk, made in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[chunk] = np.array(made.ids, "<u4").tobytes()
+            missing = set(chunks)
+        # Letters and a sign behind them never share a token, and case is dropped: most new stretches are a known word.
+        words = {c: ((c[:-1].lower() if c.isascii() else c[:-1]), c[-1]) for c in missing if c[-1:] in SIGNS and stays_letters(c[:-1])}
+        words |= {c: (c.lower(), "") for c in missing if c.isascii() and c.isalpha() and not c.islower()}
+        learn(list({p for parts in words.values() for p in parts if p not in known} | {c for c in missing if c not in words}))
+        for chunk, (word, sign) in words.items():
+            known[chunk] = known[word] + known[sign]
         return np.frombuffer(b"".join([known[c] for c in chunks]) + last, "<u4")
 
     return encode

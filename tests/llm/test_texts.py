@@ -12,7 +12,7 @@ from clickmart.llm.queries import read_vocabulary
 from clickmart.session import scratch_path
 from tests.llm.rows import odd_texts, prose, table
 
-MIXED = ["The thing's 12 naïve CAFÉS...", "a<|endoftext|>b", "漢字 🙂 ｆｕｌｌ", "don't‍stop\x1cnow İ", "!!!!????", "  ", ""]
+MIXED = ["The thing's 12 naïve CAFÉS...", "a<|endoftext|>b", "漢字 🙂 ｆｕｌｌ", "don't‍stop\x1cnow İ", "The Cat's. Ab, É. é, İ. \u0958. x1, A. . , ǅ! 'll, s.", "!!!!????", "  ", ""]
 
 
 def tokenizer():
