@@ -15,6 +15,7 @@ word; no table of 64-bit offsets is kept.
 
 from __future__ import annotations
 
+import os
 import struct
 import unicodedata
 import uuid
@@ -163,6 +164,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, id_col: str
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         encode, part = make_encoder(shared.value), TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/ids", recursive=True)
