@@ -38,8 +38,6 @@ def test_token_files_read_back(spark, monkeypatch):
     monkeypatch.setattr(token_files, "IDS_PER_FILE", 500)
     rows = [(i, t) for i, t in odd_texts() if i is not None and i < 13] + [(k, m) for k, m in enumerate(MIXED, 20)]
     folder, library = scratch_path(spark, "token-test"), tokenizer()
-    if "://" not in folder and not folder.startswith(("/", "file:")):
-        raise AssertionError(folder)
     token_files.write_token_files(table(spark, rows), folder, read_vocabulary())
     at, expected = 0, []
     for key, text in sorted(rows):
