@@ -13,7 +13,9 @@ earlier: in a document with a smaller id, or further up in the same one.
     a suffix array and the common prefixes of neighbours in it, and strings with
     a common prefix of ``size`` are the same.
 4.  A shard's first and last hash may go on in the next shard, however many runs
-    share it.  Their strings are merged across shards by binary search.
+    share it.  Strings of such a run that start close together have most bytes in
+    common, so only where these also stand in another shard are the strings
+    themselves merged across shards, by binary search.
 
 Rows with one id and one text count as one document and get one result.
 Different texts of one id are ordered by a hash of the text, and null ids come
@@ -39,11 +41,12 @@ PART = 24  # bytes hashed together
 SLICE = 1 << 18  # starts handled at once; two slices have fewer positions than PLACE has numbers
 PLACE = np.uint64((1 << 20) - 1)
 SHARD = 1 << 21  # bytes of a suffix array
+NEAR = 8  # neighbouring starts that are looked up in other shards at once
 KEY = ["id", "tie", "start"]
-RUNS = "hash long, content long, id long, tie long, start long, length int"
-FOUND = "id long, tie long, start long, length int, hash long, whole boolean"
-PIECES = "hash long, id long, tie long, start long, text binary"
-STRINGS = "string string, id long, tie long, start long, length long"
+RUNS = "hash long, content long, id long, tie long, start long, length int, core int"
+FOUND = "id long, tie long, start long, length int, core int, hash long, whole boolean"
+PIECES = "hash long, id long, tie long, start long, core int, text binary"
+STRINGS = "common string, shard long, text binary, id long, tie long, start long, length long"
 
 
 def windows(text: np.ndarray) -> np.ndarray:
@@ -92,7 +95,7 @@ def runs_of(slices: list[tuple[int, int, int, bytes]], size: int) -> pd.DataFram
     ids, ties, offsets = (np.array([s[k] for s in slices], np.int64) for k in range(3))
     return pd.DataFrame(
         {"hash": hashed[least[first]].view(np.int64), "content": content.view(np.int64), "id": ids[owner], "tie": ties[owner],
-         "start": first - begins[owner] + offsets[owner], "length": (last - first).astype(np.int32)}
+         "start": first - begins[owner] + offsets[owner], "length": (last - first).astype(np.int32), "core": (least[first] - first).astype(np.int32)}
     )
 
 
@@ -130,10 +133,10 @@ def compare_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         same = hashes[at][1:] == hashes[at][:-1]
         before, after = np.concatenate(([shared], same)), np.concatenate((same, [False]))
         open_ones = frame.iloc[at[:-1][(before | after)[:-1]]]
-        yield pd.concat((copies.assign(whole=True), open_ones.assign(whole=False)))[["id", "tie", "start", "length", "hash", "whole"]]
+        yield pd.concat((copies.assign(whole=True), open_ones.assign(whole=False)))[["id", "tie", "start", "length", "core", "hash", "whole"]]
         last, shared = frame.iloc[at[-1:]], bool(before[-1])
     if last is not None:
-        yield last.assign(whole=False)[["id", "tie", "start", "length", "hash", "whole"]]
+        yield last.assign(whole=False)[["id", "tie", "start", "length", "core", "hash", "whole"]]
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -197,7 +200,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, begins: np.ndarray, mos
 
 
 def repeated_strings(shard: pd.DataFrame, size: int) -> pd.DataFrame:
-    """Starts in a shard whose string stands earlier in it, and the other strings of its first and last hash."""
+    """Starts in a shard whose string stands earlier in it, and blocks of the other strings of its first and last hash."""
     edges = shard["hash"].iloc[[0, -1]].to_numpy()
     shard = shard.sort_values(KEY)  # an earlier place then has a smaller position
     pieces = shard["text"].tolist()
@@ -222,11 +225,21 @@ def repeated_strings(shard: pd.DataFrame, size: int) -> pd.DataFrame:
     inner[begins] = False
     first = np.flatnonzero(repeats & ~(np.concatenate(([False], repeats[:-1])) & inner))
     last = np.flatnonzero(repeats & ~(np.concatenate((repeats[1:], [False])) & np.concatenate((inner[1:], [False]))))
-    spans = pd.DataFrame({"string": None, **place(first), "length": last - first + size})
+    spans = pd.DataFrame({"common": None, "shard": 0, "text": None, **place(first), "length": last - first + size})
     going_on = np.flatnonzero(whole & ~repeats & np.isin(shard["hash"].to_numpy(), edges)[owner])
+    # Equal strings have their hashed part, the core, at the same place, so they fall into the same block of places.
+    core = (begins + shard["core"].to_numpy())[owner[going_on]]
+    block = (core - going_on) // NEAR
+    new = np.ones(len(going_on), bool)
+    new[1:] = (np.diff(going_on) != 1) | (core[1:] != core[:-1]) | (block[1:] != block[:-1])
+    at = np.flatnonzero(new)
+    first, last = going_on[at], going_on[np.concatenate((at[1:], [len(going_on)]))[: len(at)] - 1]
     data = text.tobytes()
-    strings = [xxhash.xxh3_128_hexdigest(data[a : a + size]) for a in going_on.tolist()]
-    return pd.concat((spans, pd.DataFrame({"string": strings, **place(going_on), "length": size})))
+    # All strings of a block hold the bytes from its nearest start to its farthest end.
+    common = [f"{k}-{xxhash.xxh3_128_hexdigest(data[c - k * NEAR : c + size - (k + 1) * NEAR + 1])}" for c, k in zip(core[at].tolist(), block[at].tolist())]
+    number = xxhash.xxh3_64_intdigest(shard[KEY].iloc[0].to_numpy(np.int64).tobytes() + edges.tobytes()) >> 1
+    blocks = {"common": common, "shard": number, "text": [data[a : b + size] for a, b in zip(first.tolist(), last.tolist())], **place(first), "length": last - first + size}
+    return pd.concat((spans, pd.DataFrame(blocks)))
 
 
 def search_shards(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -243,6 +256,17 @@ def search_shards(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.Data
         yield repeated_strings(pd.concat(waiting), size)
 
 
+def single_strings(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The digest and place of every string in blocks of them."""
+    for frame in frames:
+        count = frame["length"].to_numpy() - size + 1
+        row = np.repeat(np.arange(len(frame)), count)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        strings = [xxhash.xxh3_128_hexdigest(text[k : k + size]) for text, n in zip(frame["text"], count.tolist()) for k in range(n)]
+        placed = frame[KEY].iloc[row].reset_index(drop=True)
+        yield placed.assign(string=strings, start=placed["start"] + step, length=size)
+
+
 def merge_shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Of sorted strings from all shards, those that are not the first of their kind."""
     last = b""
@@ -273,15 +297,18 @@ def mark_repeats(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_
                 rows = []
                 for key, tie, text, wanted in zip(part["id"], part["tie"], part["text"], part["runs"]):
                     data = text.encode()
-                    rows += [(r["hash"], key, tie, r["start"], data[r["start"] : r["start"] + r["length"]]) for r in wanted]
-                yield pd.DataFrame(rows, columns=["hash", *KEY, "text"])
+                    rows += [(r["hash"], key, tie, r["start"], r["core"], data[r["start"] : r["start"] + r["length"]]) for r in wanted]
+                yield pd.DataFrame(rows, columns=["hash", *KEY, "core", "text"])
 
-    by_text = found.where("not whole").groupBy("id", "tie").agg(F.collect_list(F.struct("hash", "start", "length")).alias("runs"))
+    by_text = found.where("not whole").groupBy("id", "tie").agg(F.collect_list(F.struct("hash", "start", "length", "core")).alias("runs"))
     pieces = stored(texts.join(by_text, ["id", "tie"]).mapInPandas(cut, PIECES), "run-texts").dropDuplicates(["hash", *KEY])
     shards = pieces.repartitionByRange("hash", *KEY).sortWithinPartitions("hash", *KEY)
     strings = stored(shards.mapInPandas(lambda frames: search_shards(frames, size), STRINGS), "strings")
-    across = strings.where("string is not null").repartition("string").sortWithinPartitions("string", *KEY).mapInPandas(merge_shards, "id long, tie long, start long, length long")
-    spans = found.where("whole").select(*KEY, F.col("length").cast("long")).unionByName(strings.where("string is null").select(*KEY, "length")).unionByName(across)
+    blocks = strings.where("common is not null")
+    shared = stored(blocks.groupBy("common").agg(F.min("shard").alias("least"), F.max("shard").alias("most")).where("least < most").select("common"), "shared-blocks")
+    single = blocks.join(shared, "common").select(*KEY, "length", "text").mapInPandas(lambda frames: single_strings(frames, size), "string string, id long, tie long, start long, length long")
+    across = single.repartition("string").sortWithinPartitions("string", *KEY).mapInPandas(merge_shards, "id long, tie long, start long, length long")
+    spans = found.where("whole").select(*KEY, F.col("length").cast("long")).unionByName(strings.where("common is null").select(*KEY, "length")).unionByName(across)
     repeats = spans.groupBy("id", "tie").agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
     own = {n: f"_{n}_{uuid.uuid4().hex}" for n in named}
     others = [c for c in docs.columns if c != "repeats"]
