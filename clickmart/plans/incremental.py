@@ -45,6 +45,8 @@ def _restrict_to(df: DataFrame, keys: DataFrame, columns: list[str]) -> DataFram
 # ---------------------------------------------------------------------------
 # Landing files.
 
+MANIFEST = "path string, modification_time timestamp, loaded_at timestamp, member string, status string, load_id string"
+
 
 def new_landing_files(files: DataFrame, since: dt.datetime) -> DataFrame:
     """Landing files that arrived after ``since``."""
@@ -64,41 +66,43 @@ def load_landing_incremental(
     since: dt.datetime,
     ingested_at: dt.datetime,
 ) -> DataFrame:
-    """Append the new files' rows to bronze and record their paths.
+    """Append the new files' rows to bronze and record their sources.
 
     Each load first stores its plan, the paths it takes, under an id of its own;
     then it writes its bronze partition, then its manifest rows.  A load that was
     stopped is finished first, from its plan, so no row is lost or repeated,
-    whatever files have come since.  Files with a refused source load nothing:
-    the manifest lists them as ``refused``, and later loads try them again.
+    whatever files have come since.  The manifest has one row per source, a plain
+    file or an archive member.  A ``refused`` source keeps no other member of its
+    archive out of bronze; it is tried again by loads for which its file is new,
+    as a corrected one is.
     Returns the manifest rows of all loads done in this run.
     """
     configure(spark)
     plans = f"{manifest_path.rstrip('/')}-plans"
-    listed = lambda path: spark.read.parquet(path) if fs.child_dirs(spark, path) else None
-    manifest, planned = listed(manifest_path), listed(plans)
     stopped = []
-    if planned is not None:
-        left = planned.select("load_id").distinct()
-        left = left if manifest is None else left.join(manifest, "load_id", "left_anti")
+    if fs.child_dirs(spark, plans):
+        left = spark.read.parquet(plans).select("load_id").distinct().join(_manifest(spark, manifest_path), "load_id", "left_anti")
         stopped = sorted(str(r.load_id) for r in left.collect())  # loads that were stopped: none or one
     done = []
     for load_id in stopped:
         _finish_load(spark, files, plans, bronze_path, manifest_path, load_id)
         done.append(load_id)
 
-    fresh = new_landing_files(files, since)
-    if (manifest := listed(manifest_path)) is not None:
-        fresh = fresh.join(manifest.where("status = 'loaded'").select("path"), "path", "left_anti")
+    tried = _manifest(spark, manifest_path).groupBy("path", "member").agg(F.bool_or(F.col("status") != "refused").alias("settled"))
+    settled = tried.groupBy("path").agg(F.bool_and("settled").alias("settled")).where("settled")
+    fresh = new_landing_files(files, since).join(settled, "path", "left_anti")
     load_id = f"load-{uuid.uuid4().hex}"
     plan = fresh.select("path", "modification_time", F.lit(ingested_at).cast("timestamp").alias("loaded_at"), F.lit(load_id).alias("load_id"))
     replace_partitions(plan, plans, ["load_id"])
     if load_id in {name.removeprefix("load_id=") for name in fs.child_dirs(spark, plans)}:
         _finish_load(spark, files, plans, bronze_path, manifest_path, load_id)
         done.append(load_id)
-    if (manifest := listed(manifest_path)) is None:
-        return plan.withColumn("status", F.lit("loaded")).limit(0)
-    return manifest.where(F.col("load_id").isin(done))
+    return _manifest(spark, manifest_path).where(F.col("load_id").isin(done))
+
+
+def _manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The stored manifest; without rows before the first load."""
+    return spark.read.schema(MANIFEST).parquet(path) if fs.child_dirs(spark, path) else spark.createDataFrame([], MANIFEST)
 
 
 def _finish_load(spark: SparkSession, files: DataFrame, plans: str, bronze_path: str, manifest_path: str, load_id: str) -> None:
@@ -106,10 +110,18 @@ def _finish_load(spark: SparkSession, files: DataFrame, plans: str, bronze_path:
     plan = spark.read.parquet(plans).where(F.col("load_id") == load_id)
     ingested_at = F.lit(plan.first().loaded_at)
     taken = files.join(plan.select("path"), "path", "left_semi")
-    refused = landing.landing_sources(taken).where("status = 'rejected'").select("path").distinct()
-    status = F.when(F.col("refused"), "refused").otherwise("loaded")
-    marked = plan.join(refused.withColumn("refused", F.lit(True)), "path", "left").withColumn("status", status).drop("refused")
-    rows = landing.landing_rows(taken.join(refused, "path", "left_anti"))
+    loaded = _manifest(spark, manifest_path).where((F.col("status") == "loaded") & (F.col("load_id") != load_id))
+    loaded = loaded.join(plan.select("path"), "path", "left_semi").select(F.col("path").alias("_path"), F.col("member").alias("_member"))
+
+    def not_loaded(table: DataFrame) -> DataFrame:
+        # Only archives that are tried again have loaded members, so these are few.
+        same = (F.col("path") == F.col("_path")) & F.col("member").eqNullSafe(F.col("_member"))
+        return table.join(F.broadcast(loaded), same, "left_anti")
+
+    sources = not_loaded(landing.landing_sources(taken)).select("path", "member", "status")
+    status = F.when(F.col("status") == "rejected", "refused").otherwise("loaded")
+    marked = plan.join(sources, "path", "left").withColumn("status", status)
+    rows = not_loaded(landing.landing_rows(taken))
     rows = rows.select(*RAW_COLUMNS, ingested_at.cast("timestamp").alias("ingestion_date"), F.lit(load_id).alias("load_id"))
     replace_partitions(rows, bronze_path, ["load_id"])
     replace_partitions(marked, manifest_path, ["load_id"])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import zipfile
 
 import pytest
 
@@ -77,6 +79,32 @@ def test_new_files_keep_earlier_loads(spark, scratch_dir, monkeypatch):
     assert products() == ["1", "2", "3", "4"]
 
 
+def test_refused_member_keeps_no_other_out(spark, scratch_dir):
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
+    good = lambda product: f"{header}\n2019-10-05 06:00:00 UTC,view,{product},100,toys,acme,1.00,1,s1\n"
+    first, second = (dt.datetime(2019, 10, day, tzinfo=dt.timezone.utc) for day in (6, 9))
+    bronze, manifest = os.path.join(scratch_dir, "bronze"), os.path.join(scratch_dir, "manifest")
+
+    def load(arrived, **members):
+        """Load one made-up archive, new by an hour."""
+        since = arrived - dt.timedelta(hours=1)
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            for name, content in members.items():
+                archive.writestr(f"{name}.csv", content)
+        row = ("landing/a.zip", arrived, len(packed.getvalue()), bytearray(packed.getvalue()))
+        files = spark.createDataFrame([row], "path string, modification_time timestamp, length long, content binary")
+        done = incremental.load_landing_incremental(spark, files, bronze, manifest, since, since)
+        products = sorted(r.product_id for r in spark.read.parquet(bronze).collect())
+        return products, {r.member: r.status for r in done.collect()}
+
+    states = {"one.csv": "loaded", "two.csv": "refused", "three.csv": "refused"}
+    assert load(first, one=good(1), two=good(2).replace("brand", "maker"), three="") == (["1"], states)
+    # In a corrected archive the refused members load too, and the first one is not repeated.
+    assert load(second, one=good(1), two=good(2), three=good(3)) == (["1", "2", "3"], {"two.csv": "loaded", "three.csv": "loaded"})
+    assert load(second, one=good(1), two=good(2), three=good(3)) == (["1", "2", "3"], {})
+
+
 def test_partition_reload_keeps_other_days(spark, sf0001, scratch_dir):
     events = silver(spark, sf0001)
     path = os.path.join(scratch_dir, "silver")
