@@ -1,7 +1,8 @@
 """License scans: notices matched by templates with optional and replaceable regions.
 
-A template is plain wording with two kinds of markup: ``[[...]]`` may be left
-out, and ``{{n}}`` stands for one to n words of any kind.  Each template is
+A template is plain wording with three kinds of markup: ``[[...]]`` may be left
+out, ``{{n}}`` stands for one to n words of any kind, and ``!word`` at the end
+refuses a text that goes on with that word.  Each template is
 compiled into an automaton over words, which accepts a stretch of text only
 where all mandatory wording matches exactly.
 """
@@ -42,9 +43,14 @@ TEMPLATES = (
     ),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("cc0", "licensed under [[a]] [[creative commons]] cc0 [[1 0]]"),
-    ("cc-by", "licensed under [[a]] cc by [[{{1}} 0]]"),
-    ("cc-by-sa", "licensed under [[a]] cc by sa [[{{1}} 0]]"),
-    ("cc-by-nc", "licensed under [[a]] cc by nc [[{{1}} 0]]"),
+    ("cc-by", "licensed under [[a]] cc by !sa !nc !nd"),
+    ("cc-by-sa", "licensed under [[a]] cc by sa !nc"),
+    ("cc-by-nc", "licensed under [[a]] cc by nc !sa !nd"),
+    ("cc-by-nd", "licensed under [[a]] cc by nd !nc"),
+    ("cc-by-nc-sa", "licensed under [[a]] cc by nc sa"),
+    ("cc-by-nc-sa", "licensed under [[a]] cc by sa nc"),
+    ("cc-by-nc-nd", "licensed under [[a]] cc by nc nd"),
+    ("cc-by-nc-nd", "licensed under [[a]] cc by nd nc"),
     ("cc-by", "licensed under a creative commons attribution {{1}} 0 [[international]] license"),
 )
 SCHEMA = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
@@ -70,6 +76,7 @@ class Template:
         self.free: list[list[int]] = [[]]
         opened: list[int] = []
         leading: list[str] = []
+        self.barred: set[bytes] = set()
         plain = True
         state = 0
         for token in MARKUP.findall(wording):
@@ -86,6 +93,8 @@ class Template:
                 for early in skips[:-1]:
                     self.free[early].append(state)
                 plain = False
+            elif token.startswith("!"):
+                self.barred.add(token[1:].encode())
             else:
                 state = self._step(state, token.encode())
                 if plain:
@@ -115,7 +124,7 @@ class Template:
         """Whether a stretch from the first of these words on matches the template."""
         states = self._close({0})
         for word in words:
-            if self.last in states:
+            if self.last in states and word not in self.barred:
                 return True
             states = self._close({nxt for s in states for wanted, nxt in self.edges[s] if wanted is None or wanted == word})
             if not states:

@@ -86,6 +86,13 @@ def test_license_phrases_and_notices(spark):
     assert found[3]["labels"] == "gpl,gpl-3" and found[4]["n_words"] == 0 and found[5]["base_labels"] == ""
 
 
+def test_creative_commons_notices_keep_their_restrictions(spark):
+    kinds = ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+    rows = [(k, f"Licensed under CC {kind}{version}") for version in (" 4.0.", ".", " 2.5", "") for k, kind in enumerate(kinds)]
+    found = {(r["doc_id"], r["labels"]) for r in licenses.scan_licenses(table(spark, rows)).collect()}
+    assert found == {(k, f"cc-{kind.lower()}") for k, kind in enumerate(kinds)}
+
+
 def test_toxicity_sees_through_disguise(spark):
     # "zorgle" is a made-up insult for the test.
     clean, rude = [prose(k, 20) for k in range(60)], [f"{prose(100 + k, 20)} you zorgle" for k in range(60)]
