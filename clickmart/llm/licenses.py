@@ -28,7 +28,11 @@ TEMPLATES = (
         "mit-text",
         "permission is hereby granted free of charge to any person obtaining a copy of {{12}} to deal in {{4}} without restriction "
         "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of {{4}} "
-        "and to permit persons to whom {{4}} is furnished to do so subject to the following conditions",
+        "and to permit persons to whom {{4}} is furnished to do so subject to the following conditions "
+        "[[1]] the above copyright notice and this permission notice [[including the next paragraph]] shall be included in all copies or substantial portions of {{4}} "
+        "[[2]] {{4}} is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability "
+        "fitness for a particular purpose and noninfringement in no event shall {{20}} be liable for any claim damages or other liability "
+        "whether in an action of contract tort or otherwise arising from out of or in connection with {{4}} or the use or other dealings in {{4}}",
     ),
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("gpl-3", "licensed under the [[terms of the]] gnu general public license version 3 [[or later]]"),
@@ -39,9 +43,27 @@ TEMPLATES = (
     ),
     (
         "bsd",
-        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met "
+        "[[1]] [[a]] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+        "[[[[2]] [[b]] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+        "in the documentation and or other materials provided with the distribution]] "
+        "[[[[3]] [[c]] all advertising materials mentioning features or use of this software must display the following acknowledgement this product includes software developed by {{20}}]] "
+        "[[[[3]] [[4]] [[c]] [[d]] neither the name {{20}} nor the names {{8}} may be used to endorse or promote products derived from this software without specific prior written permission]] "
+        "[[[[3]] [[4]] [[c]] [[d]] the name of {{20}} may not be used to endorse or promote products derived from this software without specific prior written permission]] "
+        "this software is provided by {{20}} as is and any express or implied warranties including but not limited to the implied warranties of merchantability "
+        "and fitness for a particular purpose are disclaimed in no event shall {{20}} be liable for any direct indirect incidental special exemplary or consequential damages "
+        "including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+        "however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+        "arising in any way out of the use of this software even if advised of the possibility of such damage",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies "
+        "the software is provided as is and {{20}} disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness "
+        "in no event shall {{20}} be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits "
+        "whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software",
     ),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("cc0", "licensed under [[a]] [[creative commons]] cc0 [[1 0]]"),
     ("cc-by", "licensed under [[a]] cc by !sa !nc !nd"),
     ("cc-by-sa", "licensed under [[a]] cc by sa !nc"),
@@ -59,6 +81,11 @@ MARKUP = re.compile(r"\[\[|\]\]|\{\{\d+\}\}|[^\s\[\]{}]+")
 # Words are runs of ASCII letters and digits and of anything beyond ASCII; A-Z is lowered.
 AS_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
+# Typographic marks that part words of a notice as their plain forms do.
+MARKS = re.compile("[\u00a0\u00a9\u00ab\u00b7\u00bb\u2010-\u2015\u2018-\u201f\u2022\u2028\u2029]")
+# Other spellings of words in notices.
+SPELLINGS = {b" non infringement ": b" noninfringement ", b" sub license ": b" sublicense ", b" acknowledgment ": b" acknowledgement ", b" disclaim ": b" disclaims "}
+
 
 def words_from(joined: bytes, at: int) -> Iterator[bytes]:
     """The words behind the blank at ``at``, one by one."""
@@ -169,6 +196,10 @@ def scan_licenses(
                         places.append(word)
                         base.add(label)
                         last, at = at, joined.find(phrase, at + 1)
+                if text and not text.isascii():
+                    joined = b" " + b" ".join(MARKS.sub(" ", text).encode().translate(AS_WORDS).split()) + b" "
+                for other, usual in SPELLINGS.items():
+                    joined = joined.replace(other, usual)
                 notices = {t.label for t in compiled if t.found(joined)}
                 rows.append((len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(base | notices)), 1.0 if notices else 0.5 if base else 0.0))
             out = pd.DataFrame(rows, columns=["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]).assign(doc_id=ids.to_numpy())
