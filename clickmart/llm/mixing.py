@@ -3,12 +3,14 @@
 A classifier learned from labelled texts gives each document a probability for
 every domain, so a document may belong to several in part.  Each document then
 gets a rate, how often it is to be used.  Rates start at one and are moved by
-projected gradient steps until the tokens expected of each domain fit the
-targets in the least-squares sense, and no rate falls below zero.
+projected gradient steps with momentum until the tokens expected of each domain
+fit its target, and no rate falls below zero.  Where no rates reach the targets,
+they fit in the least-squares sense, and a warning names the domains that miss.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,8 @@ from clickmart.llm.texts import stored
 SAMPLE = 4_000  # labelled texts that the classifier is fitted on, about
 FEATURES = 1 << 12
 STEPS = 200
-CLOSE = 1e-3  # share of all tokens by which a domain may miss its target
+CLOSE = 0.01  # share of its own target by which a domain may miss it
+PATIENCE = 20  # steps without a better fit after which none is expected
 
 
 def learn_domains(labelled: DataFrame, domains: list[str], text_col: str = "text", domain_col: str = "domain") -> PipelineModel | None:
@@ -45,21 +48,23 @@ def learn_domains(labelled: DataFrame, domains: list[str], text_col: str = "text
     return Pipeline(stages=steps).fit(picked)
 
 
-def fitted_rates(shares: np.ndarray, residuals: list[list[float]], step: float) -> np.ndarray:
-    """Rates of documents after these steps, from their shares of each domain."""
-    rates = np.ones(len(shares))
-    for residual in residuals:
-        rates = np.maximum(0.0, rates - step * (shares @ np.asarray(residual)))
+def fitted_rates(shares: np.ndarray, steps: list[tuple[list[float], float]], size: float) -> np.ndarray:
+    """Rates of documents after these steps (residuals, momentum), from their shares of each domain."""
+    rates = before = np.ones(len(shares))
+    for residual, momentum in steps:
+        moved = np.maximum(0.0, rates - size * (shares @ np.asarray(residual)))
+        rates, before = np.maximum(0.0, moved + momentum * (moved - before)), moved
     return rates
 
 
-def fit_rates(members: DataFrame, weights: list[float]) -> tuple[list[list[float]], float]:
-    """The gradient steps that bring domains to ``weights``, from rows (tokens, shares).
+def fit_rates(members: DataFrame, targets: dict[str, float]) -> tuple[list[tuple[list[float], float]], float]:
+    """The gradient steps that bring domains to ``targets``, which sum to one, from rows (tokens, shares).
 
     Each step reads all documents and brings back one sum for each domain.  A
     document's rate follows from its shares and the steps so far, so no rates are
     stored in between.
     """
+    weights = np.array(list(targets.values()))
     size = len(weights)
 
     def sums(table: DataFrame) -> np.ndarray:
@@ -74,27 +79,38 @@ def fit_rates(members: DataFrame, weights: list[float]) -> tuple[list[list[float
     total = found[0]
     if not total:
         return [], 0.0
-    # Differences count relative to a domain's own size, so that small domains are not the last to fit.
+    # Differences count relative to a domain's size and target, so that small domains are not the last to fit.
     products = found[1:].reshape(size, size) / total
-    own = np.maximum(products.sum(axis=1), 1e-6)
+    own = np.sqrt(np.maximum(products.sum(axis=1), 1e-6) * np.maximum(weights, 1e-6))
     # The steepest curve of the squared differences bounds the step.
     step = 1.0 / float(np.linalg.eigvalsh(products / np.sqrt(np.outer(own, own)))[-1])
-    residuals: list[list[float]] = []
-    missed = None
+    steps: list[tuple[list[float], float]] = []
+    fits: list[float] = []
+    misses: list[np.ndarray] = []
+    pace = 1.0
     for _ in range(STEPS):
-        done = list(residuals)
+        done = list(steps)
 
         def expected(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 shares, tokens = np.stack(frame["shares"].to_numpy()), frame["tokens"].to_numpy(float)
                 yield pd.DataFrame([(fitted_rates(shares, done, step) * tokens) @ shares], columns=[f"s{k}" for k in range(size)])
 
-        residual = sums(members.mapInPandas(expected, ", ".join(f"s{k} double" for k in range(size)))) / total - np.asarray(weights)
-        if np.abs(residual).max() < CLOSE or missed is not None and np.abs(residual - missed).max() < CLOSE / 100:
+        residual = sums(members.mapInPandas(expected, ", ".join(f"s{k} double" for k in range(size)))) / total - weights
+        if (np.abs(residual) <= CLOSE * weights).all():
+            return steps, step
+        misses.append(residual)
+        fits.append(float((residual**2 / own).sum()))
+        if len(fits) > PATIENCE and min(fits[-PATIENCE:]) > 0.999 * min(fits[:-PATIENCE]):
             break
-        missed = residual
-        residuals.append((residual / own).tolist())
-    return residuals, step
+        # Momentum grows from step to step, and starts anew where it has led to a worse fit.
+        last = 1.0 if len(fits) > 1 and fits[-1] > fits[-2] else pace
+        pace = (1 + (1 + 4 * last**2) ** 0.5) / 2
+        steps.append(((residual / own).tolist(), (last - 1) / pace))
+    best = int(np.argmin(fits))
+    reached = {name: (round(float(w + miss), 6), w) for (name, w), miss in zip(targets.items(), misses[best]) if abs(miss) > CLOSE * w}
+    warnings.warn(f"domains miss their targets; share of all tokens reached and wanted: {reached}", stacklevel=2)
+    return steps[:best], step
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,10 +133,10 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
         known = vector_to_array("probability")
         shared = model.transform(rows).select("row", words.alias("tokens"), F.concat(known, F.array_repeat(F.lit(0.0), len(domains) - model.stages[-1].numClasses)).alias("shares"))
     members = stored(shared, "domain-shares")
-    residuals, step = fit_rates(members.select("tokens", "shares"), weights)
+    steps, step = fit_rates(members.select("tokens", "shares"), dict(zip(domains, weights)))
 
     def rated(shares: pd.Series) -> pd.Series:
-        return pd.Series(fitted_rates(np.stack(shares.to_numpy()), residuals, step) if len(shares) else [], dtype=float)
+        return pd.Series(fitted_rates(np.stack(shares.to_numpy()), steps, step) if len(shares) else [], dtype=float)
 
     rate = F.pandas_udf(rated, "double")("shares")
     return members.withColumn("rate", rate).select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "mixing"), F.struct("tokens", "shares", "rate").alias("mixing"))

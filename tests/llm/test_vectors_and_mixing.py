@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from clickmart.llm import mixing, neighbours
 from tests.llm.rows import table
@@ -36,6 +37,21 @@ def test_rates_reach_targets(spark):
     assert set(mixing.mixed(rated).columns) == set(docs.columns) - {"mixing"}
 
 
+def test_small_domains_reach_their_own_targets(spark):
+    draw = np.random.default_rng(8)
+    shares = draw.dirichlet([6.0, 1.0, 0.5], 400)
+    members = spark.createDataFrame([(50, s) for s in shares.tolist()], "tokens int, shares array<double>")
+    targets = {"sea": 0.87, "wood": 0.12, "sand": 0.01}
+    rates = mixing.fitted_rates(shares, *mixing.fit_rates(members, targets))
+    assert np.allclose(rates @ shares / 400, list(targets.values()), rtol=0.011, atol=0) and rates.min() >= 0
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    members = spark.createDataFrame([(50, [0.5, 0.5])] * 20, "tokens int, shares array<double>")
+    with pytest.warns(UserWarning, match="sea.*wood"):
+        mixing.fit_rates(members, {"sea": 0.9, "wood": 0.1})
+
+
 def test_mixing_without_rows_or_labels(spark):
     labelled = spark.createDataFrame([], "domain string, text string")
     assert mixing.document_rates(table(spark, []), labelled, {"a": 1.0, "b": 1.0}).count() == 0
