@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickmart.llm.texts import map_texts
 
 # The sample that dictionaries are made of: at most so many documents a
-# language and so many characters of each, about 100 kB a dictionary.
+# language and so many characters in a row of each, about 100 kB a dictionary.
 SAMPLE_DOCS = 100
 SAMPLE_CHARS = 1_000
 BLOCK = 8_192
@@ -31,7 +31,8 @@ def learn_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: st
     """Raw-content dictionaries by language, from a bounded sample of labelled texts.
 
     Languages are sampled at rates that give each about ``SAMPLE_DOCS``
-    documents, so a rare one is as well covered as one with most of the rows.
+    documents, so a rare one is as well covered as one with most of the rows.  Of
+    a long text, a stretch from any place is taken, as openings are often alike.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and length(text) >= 20")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -42,7 +43,9 @@ def learn_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: st
         share = min(1.0, 2 * SAMPLE_DOCS / count)
         of_lang = (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
         sampled = of_lang if sampled is None else sampled | of_lang
-    kept = rows.where(sampled).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
+    places = F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("text", F.lit("place")), places).cast("int") + 1
+    kept = rows.where(sampled).select("lang", F.substring("text", start, SAMPLE_CHARS).alias("text")).distinct()
     texts: dict[str, list[str]] = {lang: [] for lang in counts}
     for row in kept.orderBy(F.xxhash64("text")).limit(4 * SAMPLE_DOCS * len(counts)).collect():
         if len(texts[row["lang"]]) < SAMPLE_DOCS:

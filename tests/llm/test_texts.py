@@ -78,6 +78,16 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify_languages(asked, {}).collect()} == {"und"}
 
 
+def test_languages_behind_a_common_opening(spark):
+    vocabulary = {"en": "the house and river walk under green light with people", "de": "das haus und fluss gehen unter gruenem licht mit leuten"}
+    draw = np.random.default_rng(4)
+    opening = "avis de la bibliotheque " * 50
+    texts = [(lang, opening + " ".join(draw.choice(words.split(), 1_500))) for lang, words in vocabulary.items() for _ in range(20)]
+    learned = language.learn_dictionaries(spark.createDataFrame(texts, "lang string, text string"))
+    asked = table(spark, list(enumerate(vocabulary.values())))
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(asked, learned).collect()} == {0: "en", 1: "de"}
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "Released under the terms of the MIT License. (MIT-License)"), (2, "under an apache, license"), (3, "Licensed under the GNU General Public License version 3"), (4, None), (5, "summit license")]
     found = {r["doc_id"]: r for r in licenses.scan_licenses(table(spark, rows)).collect()}
