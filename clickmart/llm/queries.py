@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import bpe, language, licenses, mixing, neighbours, quality, repeats, simhash, token_files, toxicity
+from clickmart.llm import bpe, infill, language, licenses, minhash, mixing, neighbours, quality, repeats, simhash, token_files, toxicity
 from clickmart.llm.texts import remainder
 from clickmart.session import scratch_path
 from clickmart.sources.tables import read_table
@@ -95,3 +95,16 @@ def bpe_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return quality.judge(documents(spark, tables_dir))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document among those whose word shingles are mostly the same, and whether it is the one to keep."""
+    found = minhash.near_duplicates(documents(spark, tables_dir))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def infill_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the example and of the text restored from it."""
+    made = infill.rearrange(documents(spark, tables_dir))
+    digests = (F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored(), 256).alias("restored_sha256"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
