@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm import bpe, infill, language, licenses, minhash, mixing, neighbours, quality, repeats, simhash, token_files, toxicity
-from clickmart.llm.texts import remainder
+from clickmart.llm.texts import remainder, stored
 from clickmart.session import scratch_path
 from clickmart.sources.tables import read_table
 
@@ -45,10 +45,13 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Texts of the ``labels`` table with their domain: toxic, poor or good."""
+    """Texts of the ``labels`` table with their domain, toxic, poor or good: about ``mixing.SAMPLE`` of them, picked by a hash of the id."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain")).where("domain is not null")
-    return documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id").select("text", "domain")
+    share = min(1.0, mixing.SAMPLE / max(1, labels.count()))
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    # A few thousand ids go to the texts, not the texts to them.
+    return stored(documents(spark, tables_dir).select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "domain"), "labelled-texts")
 
 
 def domain_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
