@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import unicodedata
 
 import ahocorasick
@@ -21,13 +22,15 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
-from clickmart.llm.texts import map_texts
+from clickmart.llm.texts import Recent, made_once, map_texts
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 END = "\ue000"  # stands for WORD_END as one character; never a byte's character
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-CACHED_CHUNKS = 400_000
+# Most stretches between blanks: a word of letters that only lose their case when normalised, and a sign or none.
+WORD_AND_SIGN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+CACHED_CHUNKS = 800_000
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -69,8 +72,8 @@ class Encoder:
         self.automaton.make_automaton()
         self._offset_table({**names, **self.special})
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        self.pieces = Recent(self._encode_text, CACHED_CHUNKS)
+        self.chunks = Recent(self.encode_chunk, CACHED_CHUNKS)
 
     @staticmethod
     def _marked(name: str) -> str:
@@ -87,19 +90,10 @@ class Encoder:
         self.buffer = b"".join(ordered)
         self.offsets = np.concatenate(([0], np.cumsum([len(x) for x in ordered]))).tolist()
 
-    def fits(self, left: int, right: int) -> bool:
-        """Whether merging would leave these two tokens side by side."""
-        known = self.compatible.get((left, right))
-        if known is None:
-            if len(self.compatible) > CACHED_CHUNKS:
-                self.compatible.clear()
-            known = self.compatible[left, right] = self._kept_apart(left, right)
-        return known
-
     def _kept_apart(self, left: int, right: int) -> bool:
-        """Undo the merges on both sides of the border, latest first.
+        """Whether merging would leave these two tokens side by side.
 
-        At each moment the border's two neighbours are ``left`` and ``right``;
+        Undo the merges on both sides of the border, latest first.  At each moment the border's two neighbours are ``left`` and ``right``;
         they would have merged if their pair ranks before the merge that next
         replaced one of them.  Equal ranks go to the pair further left.
         """
@@ -120,57 +114,63 @@ class Encoder:
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece: its bytes' characters, with END behind the last."""
         size = len(piece)
+        if len(self.compatible) > CACHED_CHUNKS:
+            self.compatible.clear()
         longest: list[int | None] = [None] * size
         for end, (length, token) in self.automaton.iter(piece):  # by rising end, so the last one is the longest
             longest[end - length + 1] = token
         out: list[int] = []
-        length = self.length
+        length, shorter, compatible = self.length, self.shorter, self.compatible
         dead = bytearray(size + 1)
         at, token = 0, longest[0]
         while at < size:
             while token is not None:
                 end = at + length[token]
-                if not dead[end] and (not out or self.fits(out[-1], token)):
-                    break
-                token = self.shorter[token]
+                if not dead[end]:
+                    if not out:
+                        break
+                    pair = out[-1], token
+                    fits = compatible.get(pair)
+                    if fits is None:
+                        fits = compatible[pair] = self._kept_apart(*pair)
+                    if fits:
+                        break
+                token = shorter[token]
             if token is None:  # nothing continues from here: take the last token back
                 dead[at] = 1
                 token = out.pop()
                 at -= length[token]
-                token = self.shorter[token]
+                token = shorter[token]
                 continue
             out.append(token)
             at = end
             token = longest[at] if at < size else None
         return out
 
-    def encode_chunk(self, chunk: str) -> tuple[int, ...]:
+    def _encode_text(self, piece: str) -> list[int]:
+        marked = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.byte)
+        return self.encode_piece(marked + END)
+
+    def encode_chunk(self, chunk: str) -> list[int]:
         """Ids of a stretch of text without blanks or line ends."""
+        if found := WORD_AND_SIGN.fullmatch(chunk):
+            word, sign = found.groups()
+            return self.pieces[word.lower()] + (self.pieces[sign] if sign else [])
         out: list[int] = []
         for part in self.split_special.split(chunk) if self.split_special and "<" in chunk else (chunk,):
             if part in self.special:
                 out.append(self.special[part])
                 continue
             plain = part.lower() if part.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-            for piece in (plain,) if plain.isascii() and plain.isalpha() else PIECES.findall(plain):
-                ids = self.pieces.get(piece)
-                if ids is None:
-                    if len(self.pieces) >= CACHED_CHUNKS:
-                        self.pieces.clear()
-                    ids = self.pieces[piece] = self.encode_piece((piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.byte)) + END)
-                out += ids
-        return tuple(out)
+            for piece in PIECES.findall(plain):
+                out += self.pieces[piece]
+        return out
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text of any length.  No token spans a blank, so stretches repeat and are kept."""
         known, out = self.chunks, []
         for chunk in text.replace("\n", " ").split(" "):
-            ids = known.get(chunk)
-            if ids is None:
-                if len(known) >= CACHED_CHUNKS:
-                    known.clear()
-                ids = known[chunk] = self.encode_chunk(chunk)
-            out += ids
+            out += known[chunk]
         return out
 
     def decode(self, ids: list[int]) -> bytes:
@@ -186,10 +186,10 @@ def round_trips(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_c
     text counts as empty, with no tokens.  ``vocabulary`` is the text of a
     tokenizer file, a few megabytes, sent to each task with the code.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast({"source": vocabulary})
 
     def make():
-        encoder = Encoder(shared.value)
+        encoder = made_once(shared, Encoder)
         digits = [str(i) for i in range(len(encoder.offsets))]
 
         def digests(ids, texts):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,31 @@ def map_texts(
     return picked.mapInPandas(run, schema)
 
 
+class Recent(dict):
+    """Values made when first asked for; of more than ``size``, those not asked for lately are forgotten."""
+
+    def __init__(self, make: Callable, size: int) -> None:
+        self.make, self.size, self.before = make, size, {}
+
+    def __missing__(self, key):
+        value = self.before.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.size // 2:
+            self.before = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+def made_once(shared: Broadcast, make: Callable):
+    """``make(source)`` for a broadcast ``{"source": ...}``, kept with it: later tasks of a worker find it there."""
+    held = shared.value
+    if "made" not in held:
+        held["made"] = make(held["source"])
+    return held["made"]
+
+
 def remainder(key: Column, divisor: int) -> Column:
     """crc32 of the key as text, modulo ``divisor``: a stable split into parts (null keys: part 0)."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % divisor, F.lit(0))

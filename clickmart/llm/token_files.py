@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import os
 import struct
-import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,14 +27,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm.texts import groups
+from clickmart.llm.bpe import CACHED_CHUNKS, WORD_AND_SIGN, byte_characters
+from clickmart.llm.texts import Recent, groups, made_once
 
 MAGIC = b"TOKENSEF"
 HEADER = "<5Q"
 IDS_PER_FILE = 16_000_000
 END_ID = 1
-CACHED_CHUNKS = 400_000
-SIGNS = tuple(".,;:!?")
 FILES_SCHEMA = "part int, number int, file string, documents long, ids long"
 READ_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -104,44 +102,38 @@ def pack_file(documents: list[np.ndarray]) -> bytes:
     return b"".join((MAGIC, struct.pack(HEADER, bounds.count, len(ids), bounds.low_bits, len(bounds.high), width), bounds.low.tobytes(), bounds.high.tobytes(), ids.astype(f"<u{width}").tobytes()))
 
 
-def stays_letters(word: str) -> bool:
-    """Whether a word is letters alone, also once normalised and lower-cased, which may part marks from some letters."""
-    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
-
-
 def make_encoder(vocabulary: str):
     """A function from text to its ids with END_ID behind, by the tokenizers library.
 
     The vocabulary drops white space before it splits, so blanks and line ends
-    always part tokens and each stretch between them is encoded once.
+    always part tokens and each stretch between them is encoded once.  Most
+    stretches are one word of Latin letters, with a sign behind it or not; normalising
+    only lowers their case, so they go to the library's merging model at once.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    known: dict[str, bytes] = {}
-    last = np.uint32(END_ID).tobytes()
+    merge, byte = tokenizer.model.tokenize, dict(enumerate(byte_characters()))
+    last = struct.pack("<I", END_ID)
+
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_word(word: str) -> bytes:
+        return packed([t.id for t in merge(word if word.isascii() else word.encode().decode("latin-1").translate(byte))])
+
+    def encode_stretch(stretch: str) -> bytes:
+        if found := WORD_AND_SIGN.fullmatch(stretch):
+            word, sign = found.groups()
+            return words[word.lower()] + (known[sign] if sign else b"")
+        return packed(tokenizer.encode(stretch, add_special_tokens=False).ids)
 
-    def learn(parts: list[str]) -> None:
-        for first in range(0, len(parts), 10_000):
-            some = parts[first : first + 10_000]
-            for part, made in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[part] = np.array(made.ids, "<u4").tobytes()
+    words, known = Recent(encode_word, CACHED_CHUNKS), Recent(encode_stretch, CACHED_CHUNKS)
 
     def encode(text: str) -> np.ndarray:
-        chunks = text.replace("\n", " ").split(" ")
-        missing = {c for c in chunks if c not in known}
-        if len(known) + 2 * len(missing) > CACHED_CHUNKS:
-            known.clear()
-            missing = set(chunks)
-        # Letters and a sign behind them never share a token, and case is dropped: most new stretches are a known word.
-        words = {c: ((c[:-1].lower() if c.isascii() else c[:-1]), c[-1]) for c in missing if c[-1:] in SIGNS and stays_letters(c[:-1])}
-        words |= {c: (c.lower(), "") for c in missing if c.isascii() and c.isalpha() and not c.islower()}
-        learn(list({p for parts in words.values() for p in parts if p not in known} | {c for c in missing if c not in words}))
-        for chunk, (word, sign) in words.items():
-            known[chunk] = known[word] + known[sign]
-        return np.frombuffer(b"".join([known[c] for c in chunks]) + last, "<u4")
+        return np.frombuffer(b"".join([known[c] for c in text.replace("\n", " ").split(" ")]) + last, "<u4")
 
     return encode
 
@@ -157,7 +149,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, id_col: str
     empty and holds just the end id.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast({"source": vocabulary})
     picked = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     ordered = picked.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
 
@@ -165,7 +157,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, id_col: str
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        encode, part = make_encoder(shared.value), TaskContext.get().partitionId()
+        encode, part = made_once(shared, make_encoder), TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/ids", recursive=True)
         held: list[np.ndarray] = []
