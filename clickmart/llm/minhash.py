@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.components import connected_components
-from clickmart.llm.texts import map_texts, stored
+from clickmart.llm.texts import map_texts, sent_if_small, stored
 
 SEED = 42
 CIRCLE = 1 << 20
@@ -69,26 +69,32 @@ def digest(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes())
 
 
-def compare_with_leader(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """``sets`` (part, node, size, items, base) with items reduced to their differences from the base, and links (a, b) to each part's leader.
+def compare_with_leader(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` (part, node, size, items, base, led, root) with items reduced to their differences from the base, the part's ``leader``, and whether they are ``similar`` to it.
 
     Two sets keep their distance when both are reduced by one base.  They are
     similar if ``(100 + percent) * differing <= (100 - percent) * (size1 + size2)``.
     """
     more, less = 100 + percent, 100 - percent
-    reduced = stored(sets.select("part", "node", "size", F.concat(F.array_except("items", "base"), F.array_except("base", "items")).alias("items")), "set-differences")
+    reduced = stored(sets.withColumn("items", F.concat(F.array_except("items", "base"), F.array_except("base", "items"))).drop("base"), "set-differences")
     closest = reduced.groupBy("part").agg(F.min(F.struct(more * F.size("items") - less * F.col("size"), "node")).alias("l")).select("part", F.col("l.node").alias("node"))
-    leader = reduced.join(closest, ["part", "node"]).select("part", *(F.col(c).alias(f"leader_{c}") for c in ("node", "size", "items")))
+    leader = reduced.join(closest, ["part", "node"]).select("part", F.col("node").alias("leader"), F.col("size").alias("leader_size"), F.col("items").alias("leader_items"))
     differing = F.size("items") + F.size("leader_items") - 2 * F.size(F.array_intersect("items", "leader_items"))
-    led = reduced.join(leader, "part").where((F.col("node") != F.col("leader_node")) & (more * differing <= less * (F.col("size") + F.col("leader_size"))))
-    return reduced, stored(led.select(F.greatest("node", "leader_node").alias("a"), F.least("node", "leader_node").alias("b")), "set-links")
+    compared = reduced.join(leader, "part").withColumn("similar", more * differing <= less * (F.col("size") + F.col("leader_size")))
+    return stored(compared.drop("leader_size", "leader_items"), "compared-sets")
 
 
-def still_apart(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``sets`` of the parts that links leave in several groups, with each set's ``root``."""
-    rooted = sets.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = rooted.groupBy("part").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("part")
-    return stored(rooted.join(mixed, "part"), "sets-apart")
+def still_apart(compared: DataFrame) -> DataFrame:
+    """The sets of parts that are in several groups yet, each with its group's ``root``.
+
+    A part has two groups at most that leaders have connected, the earlier one
+    (``led``) and the new one, and they are one if they have a set in common.
+    """
+    one = compared.groupBy("part").agg(F.bool_or(F.col("led") & F.col("similar")).alias("one"))
+    joined = F.col("similar") | F.col("led") & F.col("one")
+    rooted = compared.join(one, "part").withColumn("root", F.when(joined, F.col("leader")).otherwise(F.col("root"))).withColumn("led", joined)
+    mixed = rooted.groupBy("part").agg(F.bool_and("led").alias("done")).where("not done").select("part")
+    return stored(rooted.join(mixed, "part").select("part", "node", "size", "items", "led", "root"), "sets-apart")
 
 
 def common_items(x: np.ndarray, x_sets: np.ndarray, y: np.ndarray, y_sets: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -138,15 +144,14 @@ def similar_sets(clusters: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets of each cluster, from rows (part, node, size, items)."""
     first = clusters.groupBy("part").agg(F.min("node").alias("node"))
     base = clusters.join(first, ["part", "node"]).select("part", F.col("items").alias("base"))
-    reduced, links = compare_with_leader(clusters.join(base, "part"), percent)
-    apart = still_apart(reduced, links)
+    once = compare_with_leader(clusters.join(base, "part").withColumns({"led": F.lit(False), "root": F.col("node")}), percent)
+    apart = still_apart(once)
 
     held = apart.select("part", F.explode("items").alias("item")).groupBy("part", "item").agg(F.count("*").alias("times")).where("times > 1")
     common = held.join(apart.groupBy("part").agg(F.count("*").alias("sets")), "part").where("2 * times > sets").groupBy("part").agg(F.collect_list("item").alias("base"))
-    based = apart.join(common, "part", "left").withColumn("base", F.coalesce("base", F.array().cast("array<long>")))
-    reduced, more = compare_with_leader(based, percent)
-    links = links.unionByName(more)
-    apart = still_apart(reduced, links)
+    twice = compare_with_leader(apart.join(common, "part", "left").withColumn("base", F.coalesce("base", F.array().cast("array<long>"))), percent)
+    apart = still_apart(twice)
+    links = once.unionByName(twice).where("similar and node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
     # Blocks of about equal weight, dealt by a hash, so that no part has to pass through one task.
     weight = F.sum(F.size("items") + SET_WEIGHT)
@@ -199,7 +204,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 85, id_
     first = stored(marked.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first")), "set-ids")
     # One document of each set in a cluster is read again; most documents are in none.
     candidates = stored(clusters.join(first, "node"), "candidates")
-    wanted = docs.join(candidates.select("first").distinct(), F.col(id_col).cast("long").eqNullSafe(F.col("first")), "left_semi")
+    wanted = docs.join(sent_if_small(candidates.select("first").distinct()), F.col(id_col).cast("long").eqNullSafe(F.col("first")), "left_semi")
     sets = map_texts(wanted, make_sets, "node long, items array<long>", id_col, text_col).join(candidates.select("node", F.col("root").alias("part")), "node")
     sets = stored(sets.dropDuplicates(["node"]).select("part", "node", F.size("items").alias("size"), "items"), "shingle-sets")
     roots = connected_components(similar_sets(sets, percent))

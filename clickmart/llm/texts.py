@@ -77,3 +77,8 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = scratch_path(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def sent_if_small(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``keys``, one number a row, marked to be sent to every task if they are ``most`` rows or fewer, so that texts joined with them stay where they are."""
+    return F.broadcast(keys) if keys.count() <= most else keys
