@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.casts import parse_event_time, parse_long, parse_price, utc_date
+from clickmart.functions.measures import ratio
 from clickmart.schema import RAW_COLUMNS, RECOGNISED_EVENT_TYPES
 
 _TYPED_FIELDS = {
@@ -167,3 +168,12 @@ def assert_reconciled(checks: DataFrame) -> DataFrame:
     if failed:
         raise ReconciliationError(f"gold reconciliation failed: {', '.join(sorted(failed))}")
     return checks
+
+
+def null_rates_by_load(bronze: DataFrame) -> DataFrame:
+    """Per load and raw text column: rows, missing values and their share."""
+    counts = bronze.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(c) for c in RAW_COLUMNS))
+    columns = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in RAW_COLUMNS))).alias("c")
+    return counts.select("ingestion_date", "rows", columns).select(
+        "ingestion_date", "c.column_name", "rows", "c.nulls", ratio(F.col("c.nulls"), F.col("rows")).alias("null_rate")
+    )

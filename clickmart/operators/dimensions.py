@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.measures import category_levels, date_key, is_weekend, revenue
@@ -140,3 +140,32 @@ def dim_users_keyed(silver: DataFrame) -> DataFrame:
         "first_seen_date",
         "total_lifetime_revenue",
     )
+
+
+def dim_product_history(silver: DataFrame) -> DataFrame:
+    """One row per product and period in which it kept one category code.
+
+    A day's code is that of its latest event having one; days without a code
+    belong to the period around them.  Periods of a product follow each other
+    without gaps from its first event on, so an event falls in exactly one.
+    """
+    dated = silver.where(F.col("product_id").isNotNull() & F.col("event_date").isNotNull())
+    last_seen = dated.groupBy("product_id", "event_date", "category_code").agg(F.max("event_time").alias("event_time"))
+    days = last_seen.groupBy("product_id", "event_date").agg(latest_non_null("category_code").alias("category_code"))
+    whole = Window.partitionBy("product_id")
+    by_day = whole.orderBy("event_date")
+    before = F.last("category_code", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    first_day = F.min("event_date").over(whole)
+    marked = days.withColumns({"before": before, "first_day": first_day, "coded": F.count("category_code").over(whole) > 0})
+    opens = F.col("category_code").isNotNull() & ~F.col("category_code").eqNullSafe(F.col("before"))
+    periods = marked.where(opens | ~F.col("coded") & (F.col("event_date") == F.col("first_day")))
+    periods = periods.withColumn("valid_from", F.when(F.col("before").isNull(), F.col("first_day")).otherwise(F.col("event_date")))
+    following = F.lead("valid_from").over(whole.orderBy("valid_from"))
+    return periods.select(
+        "product_id",
+        "valid_from",
+        F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"),
+        "category_code",
+        *category_levels(F.col("category_code")),
+    )

@@ -401,3 +401,51 @@ def user_event_count_quantiles(silver: DataFrame, accuracy: int = 100_000) -> Da
     return summary.select(F.explode(F.array(*pairs)).alias("p")).select(
         F.col("p.quantile").cast("double").alias("quantile"), F.col("p.events").cast("bigint").alias("events")
     )
+
+
+def daily_active_users_by_category(silver: DataFrame) -> DataFrame:
+    """Distinct users per day and top-level category; products stand in their latest category on all days."""
+    active = silver.where(F.col("product_id").isNotNull()).select("event_date", "product_id", "user_id").distinct()
+    placed = active.join(product_attributes(silver).select("product_id", "category_code"), "product_id")
+    return placed.groupBy("event_date", _level_1()).agg(F.count_distinct("user_id").alias("active_users"))
+
+
+def brand_category_matrix(silver: DataFrame) -> DataFrame:
+    """Views and revenue per brand and top-level category, each product under its latest of both."""
+    products = silver.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(views().alias("views"), revenue().alias("revenue"))
+    return products.join(product_attributes(silver), "product_id").groupBy("brand", _level_1()).agg(
+        F.sum("views").cast("bigint").alias("views"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")
+    )
+
+
+def price_change_log(silver: DataFrame) -> DataFrame:
+    """Each day on which a product's last price differs from that of its latest earlier day with a price."""
+    priced = silver.where(F.col("product_id").isNotNull() & F.col("event_time").isNotNull() & F.col("price").isNotNull())
+    # Reduced by hashing first; the price of the latest time is then picked among few rows.
+    last_seen = priced.groupBy("product_id", "event_date", "price").agg(F.max("event_time").alias("event_time"))
+    days = last_seen.groupBy("product_id", "event_date").agg(F.max(F.struct("event_time", "price"))["price"].alias("new_price"))
+    by_day = Window.partitionBy("product_id").orderBy("event_date")
+    compared = days.withColumns({"previous_date": F.lag("event_date").over(by_day), "old_price": F.lag("new_price").over(by_day)})
+    return compared.where(F.col("new_price") != F.col("old_price")).select("product_id", "event_date", "previous_date", "old_price", "new_price")
+
+
+def daily_kpi_restatements(silver: DataFrame) -> DataFrame:
+    """Each day's events, users, purchases and revenue as they stood after every load that brought rows for it.
+
+    A user counts at the first load that brings them for a day, so running sums
+    over loads give exact distinct counts.
+    """
+    keys = ["event_date", "ingestion_date"]
+    brought = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("events"), F.lit(0).cast("bigint").alias("users"), purchases().alias("purchases"), revenue().alias("revenue"))
+    first = silver.where(F.col("user_id").isNotNull()).groupBy("event_date", "user_id").agg(F.min("ingestion_date").alias("ingestion_date"))
+    new_users = first.groupBy(*keys).agg(F.lit(0).cast("bigint").alias("events"), F.count(F.lit(1)).alias("users"), F.lit(0).cast("bigint").alias("purchases"), F.lit(None).cast("decimal(22,2)").alias("revenue"))
+    loads = brought.unionByName(new_users).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("events", "users", "purchases", "revenue")))
+    so_far = Window.partitionBy("event_date").orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return loads.select(
+        date_key(F.col("event_date")).alias("date_key"),
+        "ingestion_date",
+        F.sum("events").over(so_far).alias("total_events"),
+        F.sum("users").over(so_far).alias("unique_users"),
+        F.sum("purchases").over(so_far).alias("purchases"),
+        F.sum("revenue").over(so_far).cast("decimal(22,2)").alias("total_revenue"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.measures import funnel_counts, is_type, purchases, ratio, revenue
@@ -93,3 +93,30 @@ def session_user_conflicts(silver: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("events")
     )
     return sessions.where(F.col("users") >= 2)
+
+
+def _bucket(value: Column, bounds: tuple[tuple[int, str], ...], above: str) -> Column:
+    """The name of the first bound that a number does not exceed; NULL for NULL."""
+    named = F.when(value.isNull(), F.lit(None).cast("string"))
+    for most, name in bounds:
+        named = named.when(value <= most, name)
+    return named.otherwise(above)
+
+
+DURATIONS = ((0, "0"), (60, "1-60"), (600, "61-600"), (1800, "601-1800"), (3600, "1801-3600"))
+SESSION_EVENTS = ((1, "1"), (5, "2-5"), (20, "6-20"), (100, "21-100"), (1000, "101-1000"))
+
+
+def session_length_histogram(silver: DataFrame) -> DataFrame:
+    """Sessions and their events by duration in seconds and by event count.
+
+    Events without a session id form a row of their own with both buckets NULL, so
+    that all traffic adds up.
+    """
+    sessions = session_summary(silver).groupBy(
+        _bucket(F.col("duration_seconds"), DURATIONS, "3601+").alias("duration_bucket"),
+        _bucket(F.col("events"), SESSION_EVENTS, "1001+").alias("events_bucket"),
+    ).agg(F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events"))
+    loose = silver.where(F.col("user_session").isNull()).agg(F.count(F.lit(1)).alias("events")).where("events > 0")
+    none = F.lit(None).cast("string")
+    return sessions.unionByName(loose.select(none.alias("duration_bucket"), none.alias("events_bucket"), F.lit(0).cast("bigint").alias("sessions"), "events"))

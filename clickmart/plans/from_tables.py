@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators import audits, cohorts, dimensions, facts, features, models, reports, sessions
+from clickmart.operators import audits, cohorts, dimensions, facts, features, models, related, reports, sessions
 from clickmart.operators.refine import dedup_events, quarantine, to_silver, with_category_levels
 from clickmart.plans import incremental, jobs
 from clickmart.session import scratch_path
@@ -287,6 +287,38 @@ def product_category_conflicts(spark, tables_dir):
     return audits.product_category_conflicts(silver(spark, tables_dir))
 
 
+def daily_active_users_by_category(spark, tables_dir):
+    return reports.daily_active_users_by_category(silver(spark, tables_dir))
+
+
+def brand_category_matrix(spark, tables_dir):
+    return reports.brand_category_matrix(silver(spark, tables_dir))
+
+
+def price_change_log(spark, tables_dir):
+    return reports.price_change_log(silver(spark, tables_dir))
+
+
+def daily_kpi_restatements(spark, tables_dir):
+    return reports.daily_kpi_restatements(silver(spark, tables_dir))
+
+
+def dim_product_history(spark, tables_dir):
+    return dimensions.dim_product_history(silver(spark, tables_dir))
+
+
+def session_length_histogram(spark, tables_dir):
+    return sessions.session_length_histogram(silver(spark, tables_dir))
+
+
+def related_products(spark, tables_dir):
+    return related.related_products(silver(spark, tables_dir))
+
+
+def null_rates_by_load(spark, tables_dir):
+    return audits.null_rates_by_load(bronze(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Landing area, jobs that write, and incremental loads.
 
@@ -310,6 +342,10 @@ def landing_member_audit(spark, tables_dir):
     return landing.landing_member_audit(landing_files(spark, tables_dir))
 
 
+def landing_load_problems(spark, tables_dir):
+    return landing.landing_problems(landing_files(spark, tables_dir))
+
+
 def landing_incremental_load(spark, tables_dir):
     return incremental.landing_incremental_rows(
         landing_files(spark, tables_dir), LANDING_SINCE, LANDING_LOAD_TIME

@@ -74,7 +74,8 @@ def load_landing_incremental(
     whatever files have come since.  The manifest has one row per source, a plain
     file or an archive member.  A ``refused`` source keeps no other member of its
     archive out of bronze; it is tried again by loads for which its file is new,
-    as a corrected one is.
+    as a corrected one is.  Refused sources and records are listed with their load
+    in ``<manifest_path>-problems``.
     Returns the manifest rows of all loads done in this run.
     """
     configure(spark)
@@ -123,6 +124,8 @@ def _finish_load(spark: SparkSession, files: DataFrame, plans: str, bronze_path:
     marked = plan.join(sources, "path", "left").withColumn("status", status)
     rows = not_loaded(landing.landing_rows(taken))
     rows = rows.select(*RAW_COLUMNS, ingested_at.cast("timestamp").alias("ingestion_date"), F.lit(load_id).alias("load_id"))
+    problems = landing.landing_problems(taken).withColumn("load_id", F.lit(load_id))
+    replace_partitions(problems, f"{manifest_path.rstrip('/')}-problems", ["load_id"])
     replace_partitions(rows, bronze_path, ["load_id"])
     replace_partitions(marked, manifest_path, ["load_id"])
 

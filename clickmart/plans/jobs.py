@@ -43,18 +43,19 @@ def load_landing(
     files: DataFrame,
     bronze_path: str,
     ingested_at: dt.datetime,
-    on_rejected: str = "fail",
+    on_rejected: str = "report",
 ) -> str:
     """Load every CSV source of the landing listing into bronze, replacing it.
 
-    A source whose header lacks one of the nine event columns is refused:
-    with ``on_rejected="fail"`` the job stops before writing and names the
-    sources; with ``"skip"`` they are left out and the rest is loaded.
+    Whatever can't be loaded is left out and listed in a table of problems beside
+    bronze, at ``<bronze_path>_problems``, which is written first and replaced too.
+    With ``on_rejected="fail"`` the job stops before writing anything if a whole
+    source is refused, and names the sources.
     """
     configure(spark)
-    refused = landing.rejected_sources(files)
-    if refused and on_rejected == "fail":
+    if on_rejected == "fail" and (refused := landing.rejected_sources(files)):
         raise landing.RejectedSourceError(refused)
+    write_layer(landing.landing_problems(files), f"{bronze_path.rstrip('/')}_problems")
     return write_layer(landing.landing_to_bronze(files, ingested_at), bronze_path)
 
 

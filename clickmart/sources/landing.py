@@ -3,9 +3,14 @@
 The listing has one row per file (``path``, ``modification_time``,
 ``length``, ``content``), as Spark's ``binaryFile`` source gives it.  Opening
 archives and splitting CSV records is the one step that runs Python on
-executors: :func:`landing_rows` and :func:`landing_sources` hand each task a
-share of the files and parse them with Arrow's CSV reader, streaming each
-member in bounded blocks.  Typing, stamping and writing stay in Spark.
+executors: :func:`landing_rows`, :func:`landing_sources` and
+:func:`landing_problems` hand each task a share of the files and parse them with
+Arrow's CSV reader, streaming each member in bounded blocks.  Typing, stamping
+and writing stay in Spark.
+
+Nothing faulty stops a load.  An archive that can't be opened, a source without
+the nine columns and a record with too many or too few fields are left out, and
+:func:`landing_problems` lists them.
 """
 
 from __future__ import annotations
@@ -13,9 +18,11 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import lzma
 import sys
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
@@ -52,6 +59,9 @@ SOURCE_AUDIT_SCHEMA = T.StructType(
     ]
 )
 
+PROBLEM_SCHEMA = "path string, member string, record bigint, problem string"
+
+_PROBLEM_ARROW = pa.schema([("path", pa.string()), ("member", pa.string()), ("record", pa.int64()), ("problem", pa.string())])
 _ROW_ARROW = pa.schema([pa.field(f.name, pa.string()) for f in SOURCE_ROW_SCHEMA.fields])
 _AUDIT_ARROW = pa.schema(
     [
@@ -83,48 +93,89 @@ def _header(stream) -> list[str] | None:
         line = stream.readline()
     if not line:
         return None
-    text = line.decode("utf-8").lstrip("﻿").rstrip("\r\n")
+    text = line.decode("utf-8", "replace").lstrip("\ufeff").rstrip("\r\n")
     return next(csv.reader([text]))
 
 
-def _sources(path: str, content: bytes) -> Iterator[tuple[str | None, object]]:
-    """(member, opener) per source of one landing file; opener is None when ignored."""
+# What reading a damaged or encrypted archive member may raise.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, NotImplementedError)
+
+
+def _readable(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+    """Whether a member unpacks to its end with the right checksum."""
+    try:
+        with archive.open(info) as stream:
+            while stream.read(CSV_BLOCK_BYTES):
+                pass
+    except _UNREADABLE:
+        return False
+    return True
+
+
+def _sources(path: str, content: bytes) -> Iterator[tuple[str | None, Callable | None, bool]]:
+    """(member, opener, broken) per source of one landing file; opener is None for what isn't read."""
     if path.endswith(".zip"):
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+        except _UNREADABLE:
+            yield None, None, True
+            return
         for info in archive.infolist():
             if info.is_dir():
                 continue
-            opener = (lambda i=info: archive.open(i)) if _is_csv(info.filename) else None
-            yield info.filename, opener
+            if not _is_csv(info.filename):
+                yield info.filename, None, False
+            elif _readable(archive, info):
+                yield info.filename, lambda i=info: archive.open(i), False
+            else:
+                yield info.filename, None, True
     elif _is_csv(path):
-        yield None, lambda: io.BytesIO(content)
+        yield None, lambda: io.BytesIO(content), False
     else:
-        yield None, None
+        yield None, None, False
+
+
+def _texts(column: pa.Array) -> pa.Array:
+    """Bytes as text; what is not UTF-8 becomes the replacement character."""
+    try:
+        return column.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([None if v is None else v.decode("utf-8", "replace") for v in column.to_pylist()], pa.string())
+
+
+def _record_batches(stream, header: list[str], bad: list[int]) -> Iterator[pa.RecordBatch]:
+    """Data records after the header, every column as bytes, empty fields NULL.
+
+    The positions of records with more or fewer fields than the header go to
+    ``bad``, counted from 1 over records that are not blank.  So does the record at
+    which a source can't be read on: a quote that never ends, over a whole block.
+    """
 
+    def skip(row) -> str:
+        bad.append(row.number)
+        return "skip"
 
-def _record_batches(stream, header: list[str]) -> Iterator[pa.RecordBatch]:
-    """Data records after the header, every column as text, empty fields NULL."""
+    read = 0
     try:
-        reader = _open_records(stream, header)
+        for batch in _open_records(stream, header, skip):
+            read += batch.num_rows
+            if batch.num_rows:
+                yield batch
     except pa.ArrowInvalid as error:
         # A header-only source (or one with only blank lines after it) has no records.
-        if "Empty CSV" in str(error):
-            return
-        raise
-    for batch in reader:
-        if batch.num_rows:
-            yield batch
+        if "Empty CSV" not in str(error):
+            bad.append(read + len(bad) + 1)
 
 
-def _open_records(stream, header: list[str]):
+def _open_records(stream, header: list[str], skip: Callable):
+    # Columns that don't matter may share a name, which the reader does not take.
+    names = [name if header.index(name) == k else f"{name}\0{k}" for k, name in enumerate(header)]
     return pacsv.open_csv(
         stream,
-        read_options=pacsv.ReadOptions(
-            column_names=header, block_size=CSV_BLOCK_BYTES, use_threads=False
-        ),
-        parse_options=pacsv.ParseOptions(newlines_in_values=True),
+        read_options=pacsv.ReadOptions(column_names=names, block_size=CSV_BLOCK_BYTES, use_threads=False),
+        parse_options=pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=skip),
         convert_options=pacsv.ConvertOptions(
-            column_types={name: pa.string() for name in header},
+            column_types={name: pa.binary() for name in names},
             strings_can_be_null=True,
             quoted_strings_can_be_null=True,
             null_values=[""],
@@ -138,38 +189,60 @@ def _classify(header: list[str] | None) -> tuple[str, bool | None]:
     return "loaded", [name for name in header if name in RAW_COLUMNS] != list(RAW_COLUMNS)
 
 
-def _parse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for files in batches:
-        for path, content in zip(files.column("path").to_pylist(), files.column("content").to_pylist()):
-            for member, opener in _sources(path, content):
-                if opener is None:
+        yield from zip(files.column("path").to_pylist(), files.column("content").to_pylist())
+
+
+def _parse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, content in _files(batches):
+        for member, opener, _ in _sources(path, content):
+            if opener is None:
+                continue
+            with opener() as stream:
+                header = _header(stream)
+                if _classify(header)[0] != "loaded":
                     continue
-                with opener() as stream:
-                    header = _header(stream)
-                    if _classify(header)[0] != "loaded":
-                        continue
-                    for batch in _record_batches(stream, header):
-                        n = batch.num_rows
-                        columns = [pa.array([path] * n, pa.string()), pa.array([member] * n, pa.string())]
-                        columns += [batch.column(name) for name in RAW_COLUMNS]
-                        yield pa.RecordBatch.from_arrays(columns, schema=_ROW_ARROW)
+                for batch in _record_batches(stream, header, []):
+                    n = batch.num_rows
+                    columns = [pa.array([path] * n, pa.string()), pa.array([member] * n, pa.string())]
+                    columns += [_texts(batch.column(name)) for name in RAW_COLUMNS]
+                    yield pa.RecordBatch.from_arrays(columns, schema=_ROW_ARROW)
 
 
 def _parse_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        rows = {name: [] for name in _AUDIT_ARROW.names}
-        for path, content in zip(files.column("path").to_pylist(), files.column("content").to_pylist()):
-            for member, opener in _sources(path, content):
-                status, reordered, count = "ignored", None, 0
-                if opener is not None:
-                    with opener() as stream:
-                        header = _header(stream)
-                        status, reordered = _classify(header)
-                        if status == "loaded":
-                            count = sum(b.num_rows for b in _record_batches(stream, header))
-                for key, value in zip(_AUDIT_ARROW.names, (path, member, status, reordered, count)):
-                    rows[key].append(value)
-        yield pa.RecordBatch.from_pydict(rows, schema=_AUDIT_ARROW)
+    for path, content in _files(batches):
+        rows = []
+        for member, opener, broken in _sources(path, content):
+            status, reordered, count = "rejected" if broken else "ignored", None, 0
+            if opener is not None:
+                with opener() as stream:
+                    header = _header(stream)
+                    status, reordered = _classify(header)
+                    if status == "loaded":
+                        bad: list[int] = []
+                        count = sum(b.num_rows for b in _record_batches(stream, header, bad)) + len(bad)
+            rows.append(dict(zip(_AUDIT_ARROW.names, (path, member, status, reordered, count))))
+        yield pa.RecordBatch.from_pylist(rows, schema=_AUDIT_ARROW)
+
+
+def _parse_problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, content in _files(batches):
+        for member, opener, broken in _sources(path, content):
+            found: list[tuple[int | None, str]] = [(None, "archive")] if broken else []
+            if opener is not None:
+                with opener() as stream:
+                    header = _header(stream)
+                    if _classify(header)[0] != "loaded":
+                        found.append((None, "header"))
+                    else:
+                        bad: list[int] = []
+                        for _ in _record_batches(stream, header, bad):
+                            pass
+                        found += [(record, "fields") for record in bad]
+            for first in range(0, len(found), 100_000):
+                rows = [{"path": path, "member": member, "record": r, "problem": p} for r, p in found[first : first + 100_000]]
+                yield pa.RecordBatch.from_pylist(rows, schema=_PROBLEM_ARROW)
 
 
 def _spread(files: DataFrame) -> DataFrame:
@@ -186,10 +259,25 @@ def landing_rows(files: DataFrame) -> DataFrame:
 
 
 def landing_sources(files: DataFrame) -> DataFrame:
-    """One row per source: status ('loaded', 'rejected', 'ignored'), header order, rows."""
+    """One row per source: status ('loaded', 'rejected', 'ignored'), header order, records.
+
+    An archive that can't be opened is one rejected source without a member.
+    Records count whether or not their fields fit the header.
+    """
     return _spread(files).mapInArrow(_parse_sources, SOURCE_AUDIT_SCHEMA)
 
 
+def landing_problems(files: DataFrame) -> DataFrame:
+    """What can't be loaded, one row per problem: path, member, record, problem.
+
+    ``archive``: a zip file that can't be opened, or a member of it that doesn't
+    unpack.  ``header``: a source without a header line that names the nine
+    columns; its records are not looked at.  ``fields``: a record with more or
+    fewer fields than its header, by its position among the source's records.
+    """
+    return _spread(files).mapInArrow(_parse_problems, PROBLEM_SCHEMA)
+
+
 def landing_to_bronze(files: DataFrame, ingested_at: dt.datetime) -> DataFrame:
     """Bronze text rows of every loadable source, stamped with one load time."""
     rows = landing_rows(files)
@@ -211,15 +299,15 @@ def landing_member_audit(files: DataFrame) -> DataFrame:
 
 
 class RejectedSourceError(ValueError):
-    """A landing source whose header lacks one of the nine event columns."""
+    """A landing source that can't be read or whose header lacks one of the nine event columns."""
 
     def __init__(self, paths: list[str]):
-        super().__init__("sources without the nine event columns: " + ", ".join(paths))
+        super().__init__("sources that are unreadable or lack one of the nine event columns: " + ", ".join(paths))
         self.paths = paths
 
 
 def rejected_sources(files: DataFrame) -> list[str]:
-    """Paths (with member) of sources refused for their header; one row per source."""
+    """Paths (with member) of refused sources."""
     bad = landing_sources(files).where(F.col("status") == "rejected")
     return [
         r.path if r.member is None else f"{r.path}!{r.member}"
