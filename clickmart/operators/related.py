@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.measures import is_type
 from clickmart.schema import VIEW
+from clickmart.sinks.parquet import staged
 
 # Sessions of more products than this count as long.
 LONG_SESSION = 50
@@ -27,6 +28,7 @@ def related_products(silver: DataFrame, count: int = 10, long_session: int = LON
     """For each product the ``count`` others viewed in the most common sessions, ties to the smaller id."""
     seen = silver.where(is_type(VIEW) & F.col("user_session").isNotNull() & F.col("product_id").isNotNull())
     seen = seen.select(F.col("user_session").alias("session"), F.col("product_id").alias("product")).distinct()
+    seen = staged(seen, "viewed-products")
     long_sessions = seen.groupBy("session").agg(F.count(F.lit(1)).alias("products")).where(F.col("products") > long_session).select("session")
 
     short = seen.join(long_sessions, "session", "left_anti").groupBy("session").agg(F.collect_list("product").alias("products"))
@@ -37,10 +39,13 @@ def related_products(silver: DataFrame, count: int = 10, long_session: int = LON
     in_long = seen.join(long_sessions, "session")
     sums = [F.bit_xor(F.xxhash64(F.lit(k), "session")) for k in (1, 2)]
     groups = in_long.groupBy("product").agg(F.concat_ws(":", F.count(F.lit(1)), *sums).alias("group"))
+    groups = staged(groups, "product-groups")
     spans = in_long.join(groups, "product").select("group", "session").distinct()
     other_spans = spans.select(F.col("group").alias("other_group"), "session")
     common = spans.join(other_spans, "session").groupBy("group", "other_group").agg(F.count(F.lit(1)).alias("long"))
 
+    common = staged(common, "common-sessions")
+
     # One more than asked for, as a product may itself be among its group's best.
     smallest = _best(groups, "group", count + 1, "product").select(F.col("group").alias("other_group"), F.col("product").alias("other"))
     least = smallest.groupBy("other_group").agg(F.min("other").alias("least"))

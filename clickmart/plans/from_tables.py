@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators import audits, cohorts, dimensions, facts, features, models, related, reports, sessions
 from clickmart.operators.refine import dedup_events, quarantine, to_silver, with_category_levels
-from clickmart.plans import incremental, jobs
+from clickmart.plans import catalog, incremental, jobs
 from clickmart.session import scratch_path
 from clickmart.sinks.parquet import read_complete
 from clickmart.sources import landing
@@ -387,6 +387,22 @@ def full_refresh(spark, tables_dir):
     return jobs.table_summary(spark, paths)
 
 
+def publish_catalog(spark, tables_dir):
+    """Every layer as catalog tables, stored in a fresh folder under the checkpoint folder."""
+    return catalog.publish_catalog(spark, bronze(spark, tables_dir), scratch_path(spark, "catalog"))
+
+
+# The account of the crawler that makes up a tenth of the traffic.
+CRAWLER = 487000017
+
+
+def purge_users(spark, tables_dir, user_ids=(CRAWLER,)):
+    """Publish every layer into a fresh folder, then purge accounts from it."""
+    root = scratch_path(spark, "catalog")
+    catalog.publish_catalog(spark, bronze(spark, tables_dir), root)
+    return catalog.purge_users(spark, root, user_ids)
+
+
 def incremental_silver_load(spark, tables_dir):
     return incremental.incremental_silver(silver(spark, tables_dir), SILVER_SINCE)
 
@@ -421,3 +437,10 @@ def propensity_model_scores(spark, tables_dir):
 
 def next_month_churn_scores(spark, tables_dir):
     return models.next_month_churn_scores(silver(spark, tables_dir))
+
+
+def model_backtest(spark, tables_dir):
+    """Backtest into a fresh folder under the checkpoint folder; its scores."""
+    windows = read_table(spark, tables_dir, "feature_windows")
+    paths = jobs.backtest_models(spark, silver(spark, tables_dir), windows, scratch_path(spark, "backtest"))
+    return read_complete(spark, paths["model_backtest"])

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators import audits, dimensions, facts, features
+from clickmart.operators import audits, dimensions, facts, features, models
 from clickmart.operators.refine import dedup_events, split_quarantine, to_silver
 from clickmart.session import configure
 from clickmart.sinks.parquet import read_complete, write_layer, write_partitioned
@@ -176,3 +176,12 @@ def build_user_daily(spark: SparkSession, silver: DataFrame, out_path: str) -> s
     """The per-user, per-day activity fact, partitioned by date_key."""
     configure(spark)
     return write_partitioned(facts.fact_user_daily(silver), out_path, ["date_key"])
+
+
+def backtest_models(spark: SparkSession, silver: DataFrame, windows: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the windowed training sets, each window's scores from earlier windows, and how good they are."""
+    configure(spark)
+    training = build_windowed_training_sets(spark, silver, windows, _join(out_dir, "training_sets_by_window"))
+    scores = write_layer(models.model_backtest(read_complete(spark, training), windows), _join(out_dir, "model_backtest"))
+    quality = write_layer(models.backtest_quality(read_complete(spark, scores)), _join(out_dir, "model_backtest_quality"))
+    return {"training_sets_by_window": training, "model_backtest": scores, "model_backtest_quality": quality}

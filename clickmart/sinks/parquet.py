@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.session import scratch_path
 from clickmart.sinks import fs
 
 
@@ -61,3 +62,9 @@ def read_complete(spark: SparkSession, path: str) -> DataFrame:
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no committed table at {path}")
     return spark.read.parquet(path)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back, for results that several steps read."""
+    path = write_layer(df, scratch_path(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
