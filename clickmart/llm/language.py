@@ -30,12 +30,14 @@ LETTER = regex.compile(r"\p{L}")
 def learn_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, bytes]:
     """Raw-content dictionaries by language, from a bounded sample of labelled texts.
 
-    Languages are sampled at rates that give each about ``SAMPLE_DOCS``
-    documents, so a rare one is as well covered as one with most of the rows.  Of
-    a long text, a stretch from any place is taken, as openings are often alike.
+    Languages are sampled at rates that give each about ``SAMPLE_DOCS`` different
+    texts, so a rare one is as well covered as one with most of the rows, and one
+    with much repeated or only short texts is covered by what there is.  Of a long
+    text, a stretch from any place is taken, as openings are often alike.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and length(text) >= 20")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and length(trim(text)) > 0")
+    texts_each = F.approx_count_distinct(F.xxhash64("text")).alias("count")
+    counts = {r["lang"]: max(1, r["count"]) for r in rows.groupBy("lang").agg(texts_each).collect()}
     if not counts:
         return {}
     sampled = None
@@ -47,10 +49,11 @@ def learn_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: st
     start = F.pmod(F.xxhash64("text", F.lit("place")), places).cast("int") + 1
     kept = rows.where(sampled).select("lang", F.substring("text", start, SAMPLE_CHARS).alias("text")).distinct()
     texts: dict[str, list[str]] = {lang: [] for lang in counts}
-    for row in kept.orderBy(F.xxhash64("text")).limit(4 * SAMPLE_DOCS * len(counts)).collect():
-        if len(texts[row["lang"]]) < SAMPLE_DOCS:
-            texts[row["lang"]].append(row["text"])
-    return {lang: "\n".join(held).encode() for lang, held in texts.items() if held}
+    for row in kept.orderBy(F.xxhash64("text")).limit(8 * SAMPLE_DOCS * len(counts)).collect():
+        texts[row["lang"]].append(row["text"])
+    # Longer stretches first: they tell more of a language.  A dictionary takes 8 bytes at least.
+    longest = {lang: sorted(held, key=lambda t: (-len(t), t))[:SAMPLE_DOCS] for lang, held in texts.items() if held}
+    return {lang: "\n".join(held).encode().ljust(8) for lang, held in longest.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

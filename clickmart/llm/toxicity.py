@@ -59,7 +59,8 @@ class Matcher:
         for entry, weight in lexicon.items():
             self.automaton.add_word(" " + entry, (len(entry.rstrip()), weight))
         for phrase in exceptions:
-            self.automaton.add_word(fold(phrase), (len(phrase), None))
+            folded = fold(phrase)
+            self.automaton.add_word(folded, (len(folded) - 2, None))
         if len(self.automaton):
             self.automaton.make_automaton()
 
@@ -74,9 +75,15 @@ class Matcher:
                 continue
             start = end - size - (folded[end] == " ")  # of the blank before the word
             best[start] = max(weight, best.get(start, 0.0))
-        for first, last in excused:
-            best = {at: w for at, w in best.items() if not first <= at < last}
-        return len(best), sum(best.values()), max(1, folded.count(" ") - 1)
+        # Both lists are walked once, by rising place.
+        spans, last, weights = iter(sorted(excused)), -1, []
+        span = next(spans, None)
+        for at in sorted(best):
+            while span is not None and span[0] <= at:
+                last, span = max(last, span[1]), next(spans, None)
+            if at >= last:
+                weights.append(best[at])
+        return len(weights), sum(weights), max(1, folded.count(" ") - 1)
 
 
 def inputs(weight: float, words: int) -> tuple[float, float, float]:
