@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators import audits, cohorts, dimensions, facts, features, models, related, reports, sessions
+from clickmart.operators import audits, cohorts, customers, dimensions, drift, facts, features, models, related, reports, sessions
 from clickmart.operators.refine import dedup_events, quarantine, to_silver, with_category_levels
 from clickmart.plans import catalog, incremental, jobs
 from clickmart.session import scratch_path
@@ -403,6 +403,18 @@ def purge_users(spark, tables_dir, user_ids=(CRAWLER,)):
     return catalog.purge_users(spark, root, user_ids)
 
 
+def rfm_segments(spark, tables_dir):
+    return customers.rfm_segments(silver(spark, tables_dir))
+
+
+def open_carts(spark, tables_dir):
+    return customers.open_carts(silver(spark, tables_dir))
+
+
+def purchase_journeys(spark, tables_dir):
+    return customers.purchase_journeys(silver(spark, tables_dir))
+
+
 def incremental_silver_load(spark, tables_dir):
     return incremental.incremental_silver(silver(spark, tables_dir), SILVER_SINCE)
 
@@ -439,6 +451,10 @@ def next_month_churn_scores(spark, tables_dir):
     return models.next_month_churn_scores(silver(spark, tables_dir))
 
 
+def feature_drift_by_window(spark, tables_dir, baseline_window="oct_nov_monthly"):
+    return drift.feature_drift(training_sets_by_window(spark, tables_dir), baseline_window)
+
+
 def model_backtest(spark, tables_dir):
     """Backtest into a fresh folder under the checkpoint folder; its scores."""
     windows = read_table(spark, tables_dir, "feature_windows")

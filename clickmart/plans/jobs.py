@@ -10,14 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators import audits, dimensions, facts, features, models
 from clickmart.operators.refine import dedup_events, split_quarantine, to_silver
+from clickmart.schema import RAW_COLUMNS
 from clickmart.session import configure
 from clickmart.sinks.parquet import read_complete, write_layer, write_partitioned
-from clickmart.sources import landing
+from clickmart.sources import exports, landing
 from clickmart.sources.tables import read_bronze
 
 # Gold tables in build order, with the builder of each.
@@ -59,6 +60,26 @@ def load_landing(
     return write_layer(landing.landing_to_bronze(files, ingested_at), bronze_path)
 
 
+def load_csv_exports(
+    spark: SparkSession, folder: str, bronze_path: str, ingested_at: dt.datetime, split_bytes: int = exports.SPLIT_BYTES
+) -> str:
+    """Load plain CSV exports of any size into bronze, replacing it.
+
+    Files whose header lacks one of the nine columns, and records whose fields don't
+    fit their header, are left out and listed at ``<bronze_path>_problems``.
+    """
+    records, refused = exports.read_exports(spark, folder, split_bytes)
+    checked = Observation("csv exports")
+    watched = records.observe(checked, F.count_if("faulty").alias("faulty"))
+    stamp = F.lit(ingested_at).cast("timestamp").alias("ingestion_date")
+    write_layer(watched.where("NOT faulty").select(*RAW_COLUMNS, stamp), bronze_path)
+    problems = refused.select("path", F.lit("header").alias("problem"))
+    if checked.get["faulty"]:
+        problems = problems.unionByName(records.where("faulty").select("path", F.lit("fields").alias("problem")))
+    write_layer(problems, f"{bronze_path.rstrip('/')}_problems")
+    return bronze_path
+
+
 def type_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> str:
     """Type bronze into silver, partitioned by event_date, replacing it."""
     configure(spark)

@@ -143,7 +143,9 @@ def _texts(column: pa.Array) -> pa.Array:
         return pa.array([None if v is None else v.decode("utf-8", "replace") for v in column.to_pylist()], pa.string())
 
 
-def _record_batches(stream, header: list[str], bad: list[int]) -> Iterator[pa.RecordBatch]:
+def _record_batches(
+    stream, header: list[str], bad: list[int], block_bytes: int = CSV_BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Data records after the header, every column as bytes, empty fields NULL.
 
     The positions of records with more or fewer fields than the header go to
@@ -157,7 +159,7 @@ def _record_batches(stream, header: list[str], bad: list[int]) -> Iterator[pa.Re
 
     read = 0
     try:
-        for batch in _open_records(stream, header, skip):
+        for batch in _open_records(stream, header, skip, block_bytes):
             read += batch.num_rows
             if batch.num_rows:
                 yield batch
@@ -167,12 +169,12 @@ def _record_batches(stream, header: list[str], bad: list[int]) -> Iterator[pa.Re
             bad.append(read + len(bad) + 1)
 
 
-def _open_records(stream, header: list[str], skip: Callable):
+def _open_records(stream, header: list[str], skip: Callable, block_bytes: int):
     # Columns that don't matter may share a name, which the reader does not take.
     names = [name if header.index(name) == k else f"{name}\0{k}" for k, name in enumerate(header)]
     return pacsv.open_csv(
         stream,
-        read_options=pacsv.ReadOptions(column_names=names, block_size=CSV_BLOCK_BYTES, use_threads=False),
+        read_options=pacsv.ReadOptions(column_names=names, block_size=block_bytes, use_threads=False),
         parse_options=pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=skip),
         convert_options=pacsv.ConvertOptions(
             column_types={name: pa.binary() for name in names},
