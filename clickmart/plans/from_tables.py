@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators import audits, cohorts, customers, dimensions, drift, facts, features, models, related, reports, sessions
+from clickmart.operators import audits, cohorts, customers, dimensions, drift, facts, features, models, related, reports, session_repair, sessions
 from clickmart.operators.refine import dedup_events, quarantine, to_silver, with_category_levels
 from clickmart.plans import catalog, incremental, jobs
 from clickmart.session import scratch_path
@@ -403,6 +403,10 @@ def purge_users(spark, tables_dir, user_ids=(CRAWLER,)):
     return catalog.purge_users(spark, root, user_ids)
 
 
+def session_id_repair(spark, tables_dir):
+    return session_repair.repair_session_ids(silver(spark, tables_dir))
+
+
 def rfm_segments(spark, tables_dir):
     return customers.rfm_segments(silver(spark, tables_dir))
 
