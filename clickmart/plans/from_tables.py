@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators import audits, cohorts, customers, dimensions, drift, facts, features, models, related, reports, session_repair, sessions
 from clickmart.operators.refine import dedup_events, quarantine, to_silver, with_category_levels
-from clickmart.plans import catalog, incremental, jobs
+from clickmart.plans import catalog, incremental, jobs, refresh
 from clickmart.session import scratch_path
 from clickmart.sinks.parquet import read_complete
 from clickmart.sources import landing
@@ -403,6 +403,15 @@ def purge_users(spark, tables_dir, user_ids=(CRAWLER,)):
     return catalog.purge_users(spark, root, user_ids)
 
 
+def nightly_refresh(spark, tables_dir):
+    """Publish what was loaded up to a day into a fresh folder, then take in all later loads."""
+    root = scratch_path(spark, "catalog")
+    events = bronze(spark, tables_dir)
+    later = F.coalesce(F.col("ingestion_date") > F.lit(SILVER_SINCE).cast("timestamp"), F.lit(False))
+    catalog.publish_catalog(spark, events.where(~later), root)
+    return refresh.refresh_catalog(spark, events, root, SILVER_SINCE)
+
+
 def session_id_repair(spark, tables_dir):
     return session_repair.repair_session_ids(silver(spark, tables_dir))
 
