@@ -32,6 +32,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 WORD_AND_SIGN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 CACHED_CHUNKS = 800_000
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+WHOLE = ", token_ids array<int>, decoded string"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -179,12 +180,13 @@ class Encoder:
         return b"".join([buffer[offsets[i] : offsets[i + 1]] for i in ids])[:-1]
 
 
-def round_trips(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def round_trips(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", whole: bool = False) -> DataFrame:
     """Encode and decode every whole text: token count and digests of both results.
 
     One row for each row of ``docs``, repeated and null ids included; a null
     text counts as empty, with no tokens.  ``vocabulary`` is the text of a
-    tokenizer file, a few megabytes, sent to each task with the code.
+    tokenizer file, a few megabytes, sent to each task with the code.  With
+    ``whole`` the rows also hold both results themselves, ``token_ids`` and ``decoded``.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"source": vocabulary})
 
@@ -196,9 +198,12 @@ def round_trips(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_c
             rows = []
             for text in texts:
                 tokens = encoder.encode(text or "")
-                rows.append((len(tokens), hashlib.sha256(" ".join([digits[i] for i in tokens]).encode()).hexdigest(), hashlib.sha256(encoder.decode(tokens)).hexdigest()))
-            return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"]).assign(doc_id=ids.to_numpy())
+                decoded = encoder.decode(tokens)
+                row = (len(tokens), hashlib.sha256(" ".join([digits[i] for i in tokens]).encode()).hexdigest(), hashlib.sha256(decoded).hexdigest())
+                rows.append((*row, np.array(tokens, np.int32), decoded.decode()) if whole else row)
+            names = ["n_tokens", "ids_sha256", "decoded_sha256", "token_ids", "decoded"]
+            return pd.DataFrame(rows, columns=names if whole else names[:3]).assign(doc_id=ids.to_numpy())
 
         return digests
 
-    return map_texts(docs, make, SCHEMA, id_col, text_col)
+    return map_texts(docs, make, SCHEMA + WHOLE if whole else SCHEMA, id_col, text_col)

@@ -37,8 +37,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token counts and digests of the ids and of the text they decode to."""
-    return bpe.round_trips(docs, read_vocabulary())
+    """Token ids of every text and the text they decode to, with their count and digests of both."""
+    return bpe.round_trips(docs, read_vocabulary(), whole=True)
 
 
 STAGES = [

@@ -34,6 +34,15 @@ def test_byte_pair_digests_keep_every_row(spark):
     assert bpe.round_trips(table(spark, []), read_vocabulary()).count() == 0
 
 
+def test_byte_pairs_are_returned_whole(spark):
+    library, rows = tokenizer(), list(enumerate(MIXED))
+    found = bpe.round_trips(table(spark, rows), read_vocabulary(), whole=True).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        ids = library.encode(dict(rows)[row.doc_id], add_special_tokens=False).ids
+        assert row.token_ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
+
+
 def test_token_files_read_back(spark, monkeypatch):
     monkeypatch.setattr(token_files, "IDS_PER_FILE", 500)
     rows = [(i, t) for i, t in odd_texts() if i is not None and i < 13] + [(k, m) for k, m in enumerate(MIXED, 20)]
