@@ -49,7 +49,8 @@ def late_arrival_report(silver: DataFrame) -> DataFrame:
 
 def duplicate_load_report(bronze: DataFrame) -> DataFrame:
     """Raw rows loaded more than once: copies, distinct loads, first and last load."""
-    grouped = bronze.groupBy(*RAW_COLUMNS).agg(
+    # Copies are brought together once; counting their loads then moves no row again.
+    grouped = bronze.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("ingestion_date").alias("loads"),
         F.min("ingestion_date").alias("first_load"),
