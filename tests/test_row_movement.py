@@ -3,6 +3,7 @@
 import pytest
 
 from clickmart.operators import audits
+from clickmart.operators.refine import dedup_events, to_silver
 from tests.edge_rows import edge_bronze
 
 
@@ -23,3 +24,9 @@ def _moves(lines):
 def test_copies_of_rows_are_brought_together_once(spark, plan):
     lines = plan(audits.duplicate_load_report(edge_bronze(spark)))
     assert len(_moves(lines)) == 1
+
+
+def test_events_are_dealt_out_before_they_are_grouped(spark, plan):
+    lines = plan(dedup_events(to_silver(edge_bronze(spark))))
+    # Later steps stand further up.
+    assert len(_moves(lines)) == 1 and _moves(lines)[0] > max(k for k, line in enumerate(lines) if "Aggregate" in line)
