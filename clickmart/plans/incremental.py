@@ -141,7 +141,9 @@ def affected_dates(silver: DataFrame, since: dt.datetime) -> DataFrame:
 
 def incremental_silver(silver: DataFrame, since: dt.datetime) -> DataFrame:
     """All typed rows, old and new, of the event dates that new loads touch."""
-    return _restrict_to(silver, affected_dates(silver, since), ["event_date"])
+    # One row a day: the dates go to the events, not the events to them.
+    dates = F.broadcast(affected_dates(silver, since).withColumnRenamed("event_date", "_date"))
+    return silver.join(dates, silver["event_date"].eqNullSafe(dates["_date"]), "left_semi")
 
 
 def reload_silver_partitions(
@@ -162,8 +164,7 @@ def reload_silver_partitions(
 
 def daily_kpi_changes(silver: DataFrame, since: dt.datetime) -> DataFrame:
     """daily_kpi rows of every day touched after ``since``, over all loads."""
-    touched = _restrict_to(silver, affected_dates(silver, since), ["event_date"])
-    return facts.daily_kpi(touched)
+    return facts.daily_kpi(incremental_silver(silver, since))
 
 
 def merge_daily_kpi(spark: SparkSession, silver: DataFrame, table_path: str, since: dt.datetime) -> int:

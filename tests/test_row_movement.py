@@ -1,9 +1,12 @@
 """How often, and how much of, event rows are moved between tasks."""
 
+import datetime as dt
+
 import pytest
 
 from clickmart.operators import audits
 from clickmart.operators.refine import dedup_events, to_silver
+from clickmart.plans import incremental
 from tests.edge_rows import edge_bronze
 
 
@@ -30,3 +33,13 @@ def test_events_are_dealt_out_before_they_are_grouped(spark, plan):
     lines = plan(dedup_events(to_silver(edge_bronze(spark))))
     # Later steps stand further up.
     assert len(_moves(lines)) == 1 and _moves(lines)[0] > max(k for k, line in enumerate(lines) if "Aggregate" in line)
+
+
+def test_touched_dates_go_to_the_events(spark, plan):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan(incremental.incremental_silver(to_silver(edge_bronze(spark)), dt.datetime(2019, 10, 1, tzinfo=dt.timezone.utc)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any("BroadcastHashJoin" in line for line in lines) and not any("SortMergeJoin" in line for line in lines)
