@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from clickmart.operators import audits
+from clickmart.operators import audits, features
 from clickmart.operators.refine import dedup_events, to_silver
 from clickmart.plans import incremental
 from tests.edge_rows import edge_bronze
@@ -43,3 +43,19 @@ def test_touched_dates_go_to_the_events(spark, plan):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert any("BroadcastHashJoin" in line for line in lines) and not any("SortMergeJoin" in line for line in lines)
+
+
+def test_windows_do_not_multiply_events(spark, plan):
+    day = lambda k: dt.date(2019, 10, 1) + dt.timedelta(days=k)
+    names = "window_name string, observe_start date, observe_end date, outcome_start date, outcome_end date, ref_date date"
+    rows = [(f"w{k:02d}", day(k % 3), day(31), day(31), day(61), None) for k in range(features.MARKS + 5)]
+    silver = to_silver(edge_bronze(spark))
+    table = features.training_sets_by_window(silver, spark.createDataFrame(rows, names))
+    assert not any("Expand" in line for line in plan(table))
+    # More windows than one number can mark: each still equals the window on its own.
+    found = {}
+    for row in table.collect():
+        found.setdefault(row.window_name, []).append(repr(row[1:]))
+    for k, name in ((0, "w00"), (2, f"w{features.MARKS + 2}")):
+        alone = features.training_sets_by_window(silver, spark.createDataFrame([("x", *rows[k][1:])], names)).collect()
+        assert sorted(found[name]) == sorted(repr(row[1:]) for row in alone)
