@@ -6,7 +6,7 @@ import pytest
 
 from clickmart.operators import audits, features
 from clickmart.operators.refine import dedup_events, to_silver
-from clickmart.plans import incremental
+from clickmart.plans import catalog, incremental
 from tests.edge_rows import edge_bronze
 
 
@@ -59,3 +59,12 @@ def test_windows_do_not_multiply_events(spark, plan):
     for k, name in ((0, "w00"), (2, f"w{features.MARKS + 2}")):
         alone = features.training_sets_by_window(silver, spark.createDataFrame([("x", *rows[k][1:])], names)).collect()
         assert sorted(found[name]) == sorted(repr(row[1:]) for row in alone)
+
+
+def test_changed_rows_are_told_by_checksums(spark, plan):
+    before = spark.createDataFrame([("a", None), ("b", "c")], "x string, y string")
+    after = spark.createDataFrame([(None, "a"), ("b", "c")], "x string, y string")
+    changed = catalog.changed_rows(before, after)
+    assert tuple(changed.first()) == (2, 1, 1)
+    lines = plan(changed)
+    assert "_sum_1" in lines[_moves(lines)[0]] and "x#" not in lines[_moves(lines)[0]]
