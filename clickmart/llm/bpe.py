@@ -30,7 +30,7 @@ END = "\ue000"  # stands for WORD_END as one character; never a byte's character
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # Most stretches between blanks: a word of letters that only lose their case when normalised, and a sign or none.
 WORD_AND_SIGN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 300_000
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 WHOLE = ", token_ids array<int>, decoded string"
 
@@ -148,15 +148,17 @@ class Encoder:
             token = longest[at] if at < size else None
         return out
 
-    def _encode_text(self, piece: str) -> list[int]:
+    def _encode_text(self, piece: str) -> tuple[int, ...]:
         marked = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.byte)
-        return self.encode_piece(marked + END)
+        return tuple(self.encode_piece(marked + END))
 
-    def encode_chunk(self, chunk: str) -> list[int]:
+    def encode_chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of a stretch of text without blanks or line ends."""
         if found := WORD_AND_SIGN.fullmatch(chunk):
             word, sign = found.groups()
-            return self.pieces[word.lower()] + (self.pieces[sign] if sign else [])
+            # Both caches then hold the same word and ids, not copies of them.
+            ids = self.pieces[word if word.islower() else word.lower()]
+            return ids + self.pieces[sign] if sign else ids
         out: list[int] = []
         for part in self.split_special.split(chunk) if self.split_special and "<" in chunk else (chunk,):
             if part in self.special:
@@ -165,7 +167,7 @@ class Encoder:
             plain = part.lower() if part.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", part))
             for piece in PIECES.findall(plain):
                 out += self.pieces[piece]
-        return out
+        return tuple(out)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text of any length.  No token spans a blank, so stretches repeat and are kept."""

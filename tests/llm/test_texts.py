@@ -43,6 +43,13 @@ def test_byte_pairs_are_returned_whole(spark):
         assert row.token_ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_and_ids_are_held_once():
+    encoder = bpe.Encoder(read_vocabulary())
+    encoder.encode("some plain words")
+    for kept, piece in zip(encoder.chunks, encoder.pieces, strict=True):
+        assert kept is piece and encoder.chunks[kept] is encoder.pieces[piece]
+
+
 def test_token_files_read_back(spark, monkeypatch):
     monkeypatch.setattr(token_files, "IDS_PER_FILE", 500)
     rows = [(i, t) for i, t in odd_texts() if i is not None and i < 13] + [(k, m) for k, m in enumerate(MIXED, 20)]
