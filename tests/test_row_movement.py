@@ -61,6 +61,15 @@ def test_windows_do_not_multiply_events(spark, plan):
         assert sorted(found[name]) == sorted(repr(row[1:]) for row in alone)
 
 
+def test_windows_are_summed_up_where_a_users_rows_lie(spark, plan):
+    names = "window_name string, observe_start date, observe_end date, outcome_start date, outcome_end date, ref_date date"
+    windows = spark.createDataFrame([("w", dt.date(2019, 10, 1), dt.date(2019, 11, 1), dt.date(2019, 11, 1), dt.date(2019, 12, 1), None)], names)
+    lines = plan(features.training_sets_by_window(to_silver(edge_bronze(spark)), windows))
+    # Copies of users' rows for each window are never sent between tasks.
+    assert not any("window_name" in lines[k] for k in _moves(lines))
+    assert sum("hashpartitioning(user_id" in lines[k] for k in _moves(lines)) == 2
+
+
 def test_changed_rows_are_told_by_checksums(spark, plan):
     before = spark.createDataFrame([("a", None), ("b", "c")], "x string, y string")
     after = spark.createDataFrame([(None, "a"), ("b", "c")], "x string, y string")
