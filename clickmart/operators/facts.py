@@ -93,7 +93,8 @@ def fact_product_daily(silver: DataFrame, extended: bool = False) -> DataFrame:
     """Per product and event day: events, funnel counts, revenue, mean price.
 
     ``extended`` appends distinct users and sessions, which do not add up
-    across products or days.
+    across products or days.  Events are then dealt out by product and day first:
+    counted where they are read, a task would hold every id that it reads.
     """
     measures = [
         F.count(F.lit(1)).alias("total_events"),
@@ -106,10 +107,11 @@ def fact_product_daily(silver: DataFrame, extended: bool = False) -> DataFrame:
     extra = []
     if extended:
         measures += [
-            F.count_distinct("user_id").alias("unique_users"),
-            F.count_distinct("user_session").alias("total_sessions"),
+            F.size(F.collect_set("user_id")).cast("bigint").alias("unique_users"),
+            F.size(F.collect_set("user_session")).cast("bigint").alias("total_sessions"),
         ]
         extra = ["unique_users", "total_sessions"]
+        silver = silver.repartition("product_id", "event_date")
     facts = silver.groupBy("product_id", "event_date").agg(*measures)
     return facts.select(
         "product_id",

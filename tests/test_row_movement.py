@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from clickmart.operators import audits, features
+from clickmart.operators import audits, facts, features
 from clickmart.operators.refine import dedup_events, to_silver
 from clickmart.plans import catalog, incremental
 from tests.edge_rows import edge_bronze
@@ -35,6 +35,11 @@ def test_events_are_dealt_out_before_they_are_grouped(spark, plan):
     assert len(_moves(lines)) == 1 and _moves(lines)[0] > max(k for k, line in enumerate(lines) if "Aggregate" in line)
 
 
+def test_ids_of_a_product_day_are_counted_where_its_events_lie(spark, plan):
+    lines = plan(facts.fact_product_daily(to_silver(edge_bronze(spark)), extended=True))
+    assert len(_moves(lines)) == 1 and _moves(lines)[0] > max(k for k, line in enumerate(lines) if "Aggregate" in line)
+
+
 def test_touched_dates_go_to_the_events(spark, plan):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
