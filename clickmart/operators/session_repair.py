@@ -2,7 +2,8 @@
 
 A user's time is cut into spans as long as the greatest allowed gap.  The nearest
 event with an id then lies in the same span or is the last or first one of a span
-next to it, so an account of any size is searched span by span.
+next to it, so an account of any size is searched span by span, and only spans
+around events without an id are searched at all.
 """
 
 from __future__ import annotations
@@ -16,6 +17,17 @@ from clickmart.sinks.parquet import staged
 GAP = 1800
 
 
+def _moments_around_loose(timed: DataFrame, gap: int) -> DataFrame:
+    """Each user's seconds with events, their least id and whether an id is missing, in spans that lack one or lie next to one that does."""
+    second = F.unix_seconds("event_time")
+    events = timed.select("user_id", F.floor(second / gap).alias("span"), second.alias("second"), F.col("user_session").alias("id"))
+    around = F.explode(F.array(F.col("span") - 1, F.col("span"), F.col("span") + 1)).alias("span")
+    searched = events.where(F.col("id").isNull()).select("user_id", "span").distinct().select("user_id", around).distinct()
+    return events.join(searched, ["user_id", "span"], "left_semi").groupBy("user_id", "span", "second").agg(
+        F.min("id").alias("id"), F.bool_or(F.col("id").isNull()).alias("loose")
+    )
+
+
 def _nearest_ids(moments: DataFrame, gap: int) -> DataFrame:
     """The moments with events that lack an id, each with the nearest id at most ``gap`` seconds away as ``near``."""
     point = F.struct("second", "id")
@@ -65,10 +77,7 @@ def repair_session_ids(silver: DataFrame, gap: int = GAP) -> DataFrame:
     """
     second = F.unix_seconds("event_time")
     timed = silver.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    moments = timed.groupBy("user_id", second.alias("second")).agg(
-        F.min("user_session").alias("id"), F.bool_or(F.col("user_session").isNull()).alias("loose")
-    )
-    moments = staged(moments.withColumn("span", F.floor(F.col("second") / gap)), "user-moments")
+    moments = staged(_moments_around_loose(timed, gap), "user-moments")
     loose = staged(_nearest_ids(moments, gap), "loose-moments")
     starts = _derived_starts(loose.where(F.col("near").isNull()), gap)
     found = loose.join(starts, ["user_id", "span"], "left").select(

@@ -6,7 +6,9 @@ import datetime as dt
 import random
 from collections import Counter
 
+from clickmart.operators import session_repair
 from clickmart.operators.session_repair import repair_session_ids
+from clickmart.sinks.parquet import staged
 
 START = 1_570_000_000
 
@@ -65,3 +67,11 @@ def test_limits_and_ties(spark):
 
 def test_no_events(spark):
     assert not repaired(spark, [], 1800)
+
+
+def test_only_times_around_missing_ids_are_searched(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(session_repair, "staged", lambda df, name: stored.setdefault(name, staged(df, name)))
+    events = [(user, START + 60 * k, "a") for user in range(20) for k in range(3)] + [(3, START + 30, None), (3, START + 90_000, "b")]
+    assert repaired(spark, events, 1800)[3, START + 30, None, "a", "nearest"] == 1
+    assert sorted((r.user_id, r.second - START) for r in stored["user-moments"].collect()) == [(3, 0), (3, 30), (3, 60), (3, 120)]
