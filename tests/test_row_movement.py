@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from clickmart.operators import audits, facts, features
+from clickmart.operators import audits, facts, features, related
 from clickmart.operators.refine import dedup_events, to_silver
 from clickmart.plans import catalog, incremental
 from tests.edge_rows import edge_bronze
@@ -82,3 +82,10 @@ def test_changed_rows_are_told_by_checksums(spark, plan):
     assert tuple(changed.first()) == (2, 1, 1)
     lines = plan(changed)
     assert "_sum_1" in lines[_moves(lines)[0]] and "x#" not in lines[_moves(lines)[0]]
+
+
+def test_viewed_products_are_not_sent_to_find_long_sessions(spark, plan):
+    lines = plan(related.related_products(to_silver(edge_bronze(spark))))
+    assert not any("LeftAnti" in line for line in lines)
+    # A pair of products is counted once, not once for each of the two.
+    assert any("low#" in lines[k] and "high#" in lines[k] for k in _moves(lines))
